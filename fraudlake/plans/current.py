@@ -24,7 +24,7 @@ from fraudlake.sources.tables import read_table
 COMMIT_SCHEMA = "version string"
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
+def latest_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest committed version of a versioned table, from its
     append-only commit log (one small row per committed version)."""
     log = f"{table}/_commits"
@@ -39,7 +39,7 @@ def merge_versioned(spark: SparkSession, table: str, new_rows: DataFrame, fold)
     result as a new version folder; returns the committed rows.  A version
     counts only once its row is in the commit log, so a crash mid-write
     leaves the previous version current."""
-    latest = _latest_version(spark, table)
+    latest = latest_version(spark, table)
     combined = new_rows
     if latest is not None:
         combined = spark.read.parquet(latest).unionByName(new_rows, allowMissingColumns=True)

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from fraudlake.functions.time import utc_day, utc_month, utc_year
 
 
+# CSV settings that round-trip text exactly: RFC 4180 quoting, no trimming of
+# blanks, NULL as an empty field and the empty string as "", microsecond times.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8",
+}
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Snappy Parquet that replaces (``overwrite``) or adds to (``append``) a folder."""
     df.write.mode(mode).option("compression", "snappy").parquet(path)
@@ -54,24 +63,26 @@ def land_raw(df: DataFrame, root: str, ts: str = "received_at") -> str:
     arrival time; landing a date again replaces that date's folder only."""
     dated = arrival_parts(df, ts)
     (dated.repartition("year", "month", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
-     .option("escape", '"').option("nullValue", None)
+     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy("year", "month", "day").csv(root))
     return root
 
 
+def read_landed(spark, root: str, schema) -> DataFrame:
+    """Read back a landing folder written by ``land_raw``."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(root)
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Headered CSV that round-trips commas, quotes, line breaks and
     non-ASCII text (RFC 4180 quoting)."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("quoteAll", True).option("encoding", "UTF-8").csv(path))
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_export_csv(spark, path: str, schema) -> DataFrame:
     """Read back a folder written by ``export_csv``."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("encoding", "UTF-8").csv(path))
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
 
 
 def report_path(root: str, name: str, run_ts: dt.datetime) -> str:
