@@ -49,11 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     fresh folder of its own, because there the local disk is the whole cluster.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
-    if found:
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        # The configured folder itself is stable across sessions; Spark adds a
+        # per-application subfolder only for checkpoint() data.
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(found)
-        return found.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     made = tempfile.mkdtemp(prefix="fraudlake-")
