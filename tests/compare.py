@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)) and not pd.isna(v):
         ts = pd.Timestamp(v)
         return ts.tz_convert(None) if ts.tzinfo is not None else ts
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (np.integer,)):
         return int(v)
