@@ -38,6 +38,13 @@ def positive_amount(c="amount") -> Column:
     return F.coalesce(usable(c) & (c > 0), F.lit(False))
 
 
+def positive_amount_filter(c="amount") -> Column:
+    """Filter form of ``positive_amount``: NULL counts as false in a filter, so
+    the comparison can be pushed to the Parquet scan as it is."""
+    c = _col(c)
+    return (c > 0) & ~F.isnan(c)
+
+
 def is_fraud_flag(c="is_fraud") -> Column:
     """True only for label 1; NULL, 0 and other values are not fraud."""
     return F.coalesce(_col(c) == 1, F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.numeric import (exact_amount, is_fraud_flag, positive_amount,
+from fraudlake.functions.numeric import (exact_amount, is_fraud_flag, positive_amount_filter,
                                          round_mean, round_ratio, usable_amount)
 from fraudlake.functions.time import (trunc_day, trunc_hour, trunc_month, utc_date, utc_day, utc_day_of_week, utc_hour,
                                       utc_month, utc_year, week_start)
@@ -36,7 +36,7 @@ def _rate_summary(tx: DataFrame, key: Column, key_name: str) -> DataFrame:
 def fraud_by_merchant_category(tx: DataFrame) -> DataFrame:
     """Fraud counts, percent fraud rate and mean amount per merchant category
     over transactions with a positive amount, highest rate first."""
-    agg = _rate_summary(tx.where(positive_amount()), F.col("merchant_category"), "merchant_category")
+    agg = _rate_summary(tx.where(positive_amount_filter()), F.col("merchant_category"), "merchant_category")
     out = agg.select(
         "merchant_category", "total_transactions", "fraud_count",
         round_ratio("fraud_count", "total_transactions", 2, 100).alias("fraud_rate"),

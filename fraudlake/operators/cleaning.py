@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlake.functions.numeric import positive_amount, usable
+from fraudlake.functions.numeric import positive_amount, positive_amount_filter, usable
 from fraudlake.functions.parse import label_as_boolean, parse_number, parse_timestamp
 
 LANDING_COLUMNS = ["transaction_id", "timestamp", "amount", "merchant_id", "customer_id",
@@ -26,7 +26,7 @@ def normalize_label(df: DataFrame, col: str = "is_fraud") -> DataFrame:
 
 def filter_positive_amount(df: DataFrame, col: str = "amount") -> DataFrame:
     """Drop NULL, NaN, zero and negative amounts."""
-    return df.where(positive_amount(col))
+    return df.where(positive_amount_filter(col))
 
 
 def filter_dated(df: DataFrame, col: str = "ts") -> DataFrame:
