@@ -141,3 +141,66 @@ def star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataF
     for name, df in tables.items():
         sinks.write_parquet(df, f"{out}/{name}")
     return spark.read.parquet(f"{out}/fact_transactions")
+
+
+# Latest delivery per transaction id, latest merchant version and latest
+# analysis per transaction, as SQL (used by the statements below).
+CURRENT_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_ts DESC NULLS LAST,
+      ts DESC NULLS LAST, amount DESC NULLS LAST, is_fraud DESC NULLS LAST, merchant_id DESC NULLS LAST,
+      merchant_category DESC NULLS LAST, customer_id DESC NULLS LAST, card_id DESC NULLS LAST,
+      description DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+    FROM card_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1),
+mer AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY updated_at DESC) AS rn,
+           count(DISTINCT updated_at) OVER (PARTITION BY merchant_id) AS version_count
+    FROM merchant_feed WHERE merchant_id IS NOT NULL) WHERE rn = 1),
+ana AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY analysis_timestamp DESC, analysis_id DESC) AS rn
+    FROM fraud_analyses) WHERE rn = 1)
+"""
+
+TRANSACTION_UPSERT_SQL = "WITH " + CURRENT_CTE + "SELECT * FROM cur"
+
+MERCHANT_DIMENSION_UPSERT_SQL = "WITH " + CURRENT_CTE + """
+SELECT merchant_id, merchant_name, category, location, risk_level, registration_date, updated_at, version_count FROM mer
+"""
+
+JOIN_MERCHANTS_SQL = "WITH " + CURRENT_CTE + """
+SELECT t.transaction_id, t.ingest_ts, t.merchant_id, m.merchant_name, m.category, m.location, m.risk_level
+FROM card_txns t LEFT JOIN mer m ON m.merchant_id = t.merchant_id
+"""
+
+LATEST_FRAUD_ANALYSIS_SQL = "WITH " + CURRENT_CTE + """
+SELECT t.transaction_id, t.ingest_ts, a.analysis_id, a.risk_score, a.model_version, a.analysis_timestamp
+FROM card_txns t LEFT JOIN ana a ON a.transaction_id = t.transaction_id
+"""
+
+JOIN_IDENTITY_SQL = "WITH " + CURRENT_CTE + """
+SELECT c.transaction_id, c.card_id, c.customer_id, c.ts, i.device_id, i.device_type, i.device_info, i.observed_at
+FROM cur c LEFT JOIN (SELECT DISTINCT * FROM txn_identity) i ON i.transaction_id = c.transaction_id
+"""
+
+DASHBOARD_DATASET_SQL = "WITH " + CURRENT_CTE + """
+SELECT c.transaction_id, c.customer_id, c.ts AS timestamp, c.amount, c.merchant_category,
+       coalesce(c.is_fraud = 1, false) AS is_fraud, a.risk_score,
+       date_trunc('hour', c.ts) AS hour, date_trunc('day', c.ts) AS day, date_trunc('month', c.ts) AS month
+FROM cur c LEFT JOIN ana a ON a.transaction_id = c.transaction_id
+"""
+
+EXPORT_DASHBOARD_CSV_SQL = "SELECT * FROM (" + DASHBOARD_DATASET_SQL + """)
+WHERE timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""
+
+MERCHANT_FRAUD_SUMMARY_SQL = "WITH " + CURRENT_CTE + """,
+s AS (SELECT merchant_id, count(*) AS total_transactions, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+             coalesce(sum(amount) FILTER (WHERE is_fraud = 1 AND NOT isnan(amount)), 0) AS fraud_amount
+      FROM cur WHERE merchant_id IS NOT NULL GROUP BY merchant_id)
+SELECT s.merchant_id, total_transactions, fraud_count, fraud_count / total_transactions AS fraud_rate, fraud_amount,
+       m.merchant_name, m.category, m.risk_level
+FROM s LEFT JOIN mer m ON m.merchant_id = s.merchant_id
+"""

@@ -194,3 +194,104 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     from fraudlake.operators.drift import daily_drift
     cur = current_transactions(read_table(spark, root, "card_txns"))
     return daily_drift(cur)
+
+
+# Latest scored analysis of each current transaction, as SQL.
+SCORED_ANALYSES_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_ts DESC NULLS LAST,
+      ts DESC NULLS LAST, amount DESC NULLS LAST, is_fraud DESC NULLS LAST, merchant_id DESC NULLS LAST,
+      merchant_category DESC NULLS LAST, customer_id DESC NULLS LAST, card_id DESC NULLS LAST,
+      description DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+    FROM card_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1),
+ana AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY analysis_timestamp DESC, analysis_id DESC) AS rn
+    FROM fraud_analyses WHERE risk_score IS NOT NULL) WHERE rn = 1),
+s AS (SELECT a.model_version, a.risk_score, coalesce(c.is_fraud = 1, false) AS actual, a.risk_score > 0.5 AS predicted
+      FROM cur c JOIN ana a ON a.transaction_id = c.transaction_id)
+"""
+
+CLASSIFICATION_METRICS_SQL = "WITH " + SCORED_ANALYSES_CTE + """,
+c AS (SELECT model_version, count(*) AS rows, count(*) FILTER (WHERE actual AND predicted) AS tp,
+             count(*) FILTER (WHERE NOT actual AND predicted) AS fp, count(*) FILTER (WHERE actual AND NOT predicted) AS fn,
+             count(*) FILTER (WHERE NOT actual AND NOT predicted) AS tn FROM s GROUP BY model_version),
+r AS (SELECT *, coalesce((tp + tn) / nullif(rows, 0), 0) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+             coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM c)
+SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM r
+"""
+
+MODEL_QUALITY_GATE_SQL = "WITH m AS (" + CLASSIFICATION_METRICS_SQL + """),
+u AS (SELECT model_version, 'accuracy' AS metric, accuracy AS value, 0.95 AS floor FROM m
+      UNION ALL SELECT model_version, 'precision', precision, 0.90 FROM m
+      UNION ALL SELECT model_version, 'recall', recall, 0.90 FROM m
+      UNION ALL SELECT model_version, 'f1', f1, 0.90 FROM m)
+SELECT model_version, metric, value, CAST(floor AS DOUBLE) AS floor, value >= floor AS passed FROM u
+"""
+
+CONFUSION_MATRIX_SQL = "WITH " + SCORED_ANALYSES_CTE + """
+SELECT actual, predicted, count(*) AS row_count FROM s GROUP BY actual, predicted
+"""
+
+ROC_CURVE_AUC_SQL = "WITH " + SCORED_ANALYSES_CTE + """,
+t AS (SELECT count(*) FILTER (WHERE actual) AS p, count(*) FILTER (WHERE NOT actual) AS n FROM s),
+d AS (SELECT risk_score, count(*) FILTER (WHERE actual) AS pos, count(*) FILTER (WHERE NOT actual) AS neg
+      FROM s GROUP BY risk_score),
+c AS (SELECT risk_score, pos, neg,
+             coalesce(sum(pos) OVER (ORDER BY risk_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS tp,
+             coalesce(sum(neg) OVER (ORDER BY risk_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS fp,
+             coalesce(sum(neg) OVER (ORDER BY risk_score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM d),
+a AS (SELECT CASE WHEN t.p > 0 AND t.n > 0 THEN sum(pos * (below + 0.5 * neg)) / (t.p * t.n) END AS auc
+      FROM c, t GROUP BY t.p, t.n)
+SELECT risk_score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CASE WHEN t.p > 0 THEN tp / t.p END AS tpr, CASE WHEN t.n > 0 THEN fp / t.n END AS fpr, a.auc
+FROM c, t, a
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_ts DESC NULLS LAST,
+      ts DESC NULLS LAST, amount DESC NULLS LAST, is_fraud DESC NULLS LAST, merchant_id DESC NULLS LAST,
+      merchant_category DESC NULLS LAST, customer_id DESC NULLS LAST, card_id DESC NULLS LAST,
+      description DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+    FROM card_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1),
+t AS (SELECT CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END AS label FROM cur
+      WHERE ts IS NOT NULL AND merchant_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL
+        AND NOT isnan(amount)),
+c AS (SELECT label, count(*) AS row_count FROM t GROUP BY label)
+SELECT CAST(label AS DOUBLE) AS label, row_count,
+       (SELECT count(*) FROM t) / ((SELECT count(*) FROM c) * row_count) AS weight FROM c
+"""
+
+FEATURE_DRIFT_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_ts DESC NULLS LAST,
+      ts DESC NULLS LAST, amount DESC NULLS LAST, is_fraud DESC NULLS LAST, merchant_id DESC NULLS LAST,
+      merchant_category DESC NULLS LAST, customer_id DESC NULLS LAST, card_id DESC NULLS LAST,
+      description DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+    FROM card_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1),
+b AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, 'amount' AS feature,
+         CASE WHEN amount < 0 THEN 0 WHEN amount < 10 THEN 1 WHEN amount < 25 THEN 2 WHEN amount < 50 THEN 3
+              WHEN amount < 100 THEN 4 WHEN amount < 250 THEN 5 WHEN amount < 500 THEN 6 WHEN amount < 1000 THEN 7
+              ELSE 8 END AS bin
+  FROM cur WHERE ts IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+  UNION ALL
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE), 'hour', hour(ts AT TIME ZONE 'UTC') FROM cur WHERE ts IS NOT NULL),
+base AS (SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS q FROM b
+         WHERE day >= DATE '2024-01-01' AND day < DATE '2024-02-01' GROUP BY feature, bin),
+daily AS (SELECT feature, day, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature, day) AS p FROM b
+          WHERE day >= DATE '2024-02-01' GROUP BY feature, day, bin),
+days AS (SELECT DISTINCT feature, day FROM daily),
+grid AS (SELECT d.feature, d.day, x.bin FROM days d JOIN (SELECT feature, bin FROM base UNION SELECT feature, bin FROM daily) x
+         ON x.feature = d.feature)
+SELECT g.feature, g.day, sum(abs(coalesce(dl.p, 0) - coalesce(bs.q, 0))) / 2 AS drift_score,
+       sum(abs(coalesce(dl.p, 0) - coalesce(bs.q, 0))) / 2 > 0.3 AS breached
+FROM grid g LEFT JOIN daily dl ON dl.feature = g.feature AND dl.day = g.day AND dl.bin = g.bin
+LEFT JOIN base bs ON bs.feature = g.feature AND bs.bin = g.bin
+GROUP BY g.feature, g.day
+"""
