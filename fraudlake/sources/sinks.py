@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from fraudlake.functions.time import utc_day, utc_month, utc_year
 
 
-# CSV settings that round-trip text exactly: RFC 4180 quoting, no trimming of
-# blanks, NULL as an empty field and the empty string as "", microsecond times.
+# CSV settings that round-trip text: RFC 4180 quoting, no trimming of blanks,
+# microsecond times, NULL written as the conventional \N marker so that it
+# stays apart from the empty string (written quoted, "").
 CSV_OPTIONS = {
     "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""',
+    "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8",
 }
+CSV_WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""')
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -63,7 +65,7 @@ def land_raw(df: DataFrame, root: str, ts: str = "received_at") -> str:
     arrival time; landing a date again replaces that date's folder only."""
     dated = arrival_parts(df, ts)
     (dated.repartition("year", "month", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+     .option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .partitionBy("year", "month", "day").csv(root))
     return root
 
@@ -76,7 +78,7 @@ def read_landed(spark, root: str, schema) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> str:
     """Headered CSV that round-trips commas, quotes, line breaks and
     non-ASCII text (RFC 4180 quoting)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
