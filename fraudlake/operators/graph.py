@@ -2,7 +2,8 @@
 
 Minimum-label propagation over the card-device bipartite graph: every card
 starts with its own id as label; each round a device takes the smallest label
-of its cards and every card the smallest label of its devices.  Both steps are
+of its cards, every card the smallest label of its devices, and then the label
+of that label (pointer jumping), so long chains settle in few rounds.  Both steps are
 ``groupBy().agg(min)``, which combines on the map side, so a device shared by
 a large share of the cards is reduced before the shuffle.  Each round's labels
 are checkpointed to the shared checkpoint folder, which keeps the plan short
@@ -33,9 +34,14 @@ def card_device_components(links: DataFrame, max_rounds: int | None = None) -> D
                         .agg(F.min("label").alias("label")))
         offered = (edges.join(device_label, "device_id").groupBy("card_id")
                    .agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "card_id", "left")
-                   .select("card_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"))
+        proposed = (labels.join(offered, "card_id", "left")
+                    .select("card_id", "label", F.least("label", F.coalesce("offer", "label")).alias("new")))
+        # Pointer jumping: a card also takes the label of its new label, which
+        # roughly halves the remaining distance each round.
+        hop = proposed.select(F.col("card_id").alias("_via"), F.col("new").alias("_hop"))
+        updated = (proposed.join(hop, proposed["new"] == hop["_via"], "left")
+                   .select("card_id", F.least("new", F.coalesce("_hop", "new")).alias("new"), "label")
+                   .select("card_id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
