@@ -281,3 +281,24 @@ def fraud_metrics(tx: DataFrame) -> DataFrame:
 def dashboard_buckets(ts: str = "ts") -> dict[str, Column]:
     """Hour, day and month starts of ``ts`` in UTC."""
     return {"hour": trunc_hour(ts), "day": trunc_day(ts), "month": trunc_month(ts)}
+
+
+def arrival_lateness(tx: DataFrame) -> DataFrame:
+    """Per UTC day of event time: deliveries, how many arrived more than an hour
+    and more than a day after the event, and the exact median, 99th percentile
+    and maximum delay in seconds.  It tells how long a stream must wait for
+    late rows before closing a window."""
+    rows = tx.where(F.col("ts").isNotNull()).select(
+        utc_date("ts").alias("day"),
+        ((F.unix_micros("ingest_ts") - F.unix_micros("ts")) / 1_000_000).alias("delay_seconds"))
+    counts = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("delay_seconds") > 3600).alias("late_over_hour"),
+        F.count_if(F.col("delay_seconds") > 86400).alias("late_over_day"),
+        F.max("delay_seconds").alias("max_delay_seconds"))
+    q = exact_quantiles(rows.where(F.col("delay_seconds").isNotNull()), ["day"], "delay_seconds", [0.5, 0.99])
+    wide = q.groupBy("day").agg(F.max(F.when(F.col("percentile") == 0.5, F.col("quantile"))).alias("median_delay_seconds"),
+                                F.max(F.when(F.col("percentile") == 0.99, F.col("quantile"))).alias("p99_delay_seconds"))
+    return counts.join(wide, "day", "left").select(
+        "day", "deliveries", "late_over_hour", "late_over_day", "median_delay_seconds", "p99_delay_seconds",
+        "max_delay_seconds")

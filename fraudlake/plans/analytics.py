@@ -237,3 +237,19 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS total_transactio
          AS avg_fraud_amount
 FROM card_txns GROUP BY 1
 """
+
+
+def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """How late transactions arrive, per day of event time."""
+    return agg.arrival_lateness(read_table(spark, root, "card_txns"))
+
+
+ARRIVAL_LATENESS_SQL = """
+WITH r AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+                  (epoch_us(ingest_ts) - epoch_us(ts)) / 1000000.0 AS d
+           FROM card_txns WHERE ts IS NOT NULL)
+SELECT day, count(*) AS deliveries, count(*) FILTER (WHERE d > 3600) AS late_over_hour,
+       count(*) FILTER (WHERE d > 86400) AS late_over_day, quantile_cont(d, 0.5) AS median_delay_seconds,
+       quantile_cont(d, 0.99) AS p99_delay_seconds, max(d) AS max_delay_seconds
+FROM r GROUP BY day
+"""
