@@ -214,3 +214,15 @@ def test_threshold_alarm_runs(spark):
                                                        (7, 20.0)]], "period long, value double")
     fired = [r["period_start"] for r in alerts.breach_runs(stats, "x", ">", 10.0, 2, 300).collect()]
     assert len(fired) == 2  # periods 2 and 5; period 7 follows an empty period
+
+
+def test_identity_file_checks(spark):
+    ok = spark.createDataFrame([(1, "mobile"), (2, "desktop"), (3, "mobile")], "TransactionID bigint, DeviceType string")
+    dup = spark.createDataFrame([(1, "mobile"), (1, "desktop"), (3, "mobile")], "TransactionID bigint, DeviceType string")
+    missing = spark.createDataFrame([("mobile",), ("desktop",)], "DeviceType string")
+    r = quality.validate_identity(spark, ok, "TransactionID").first()
+    assert (r["status"], r["total_rows"], r["unique_transaction_ids"]) == ("success", 3, 3)
+    assert quality.validate_identity(spark, dup, "TransactionID").first()["status"] == "warning"
+    assert quality.validate_identity(spark, missing, "TransactionID").first()["status"] == "error"
+    unreadable = quality.validate_identity(spark, None, "TransactionID").first()
+    assert unreadable["status"] == "error" and unreadable["total_rows"] is None
