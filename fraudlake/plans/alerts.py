@@ -46,3 +46,25 @@ def threshold_alarms(spark: SparkSession, root: str) -> DataFrame:
         fired = alerts.breach_runs(stats, name, op, threshold, periods, seconds)
         out = fired if out is None else out.unionByName(fired)
     return out
+
+
+THRESHOLD_ALARMS_SQL = """
+WITH stats AS (
+  SELECT 'high_risk_alerts' AS alarm_name, 300 AS secs, 5 AS runs, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS p,
+         CAST(count(*) AS DOUBLE) AS value
+  FROM app_logs WHERE level = 'ALERT' AND contains(message, 'High Risk') GROUP BY 4
+  UNION ALL SELECT 'errors', 300, 2, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT), sum(value)
+  FROM model_metrics WHERE metric_name = 'error_count' AND value IS NOT NULL GROUP BY 4
+  UNION ALL SELECT 'drift', 300, 1, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT), max(value)
+  FROM model_metrics WHERE metric_name = 'drift_score' AND value IS NOT NULL GROUP BY 4
+  UNION ALL SELECT 'accuracy', 3600, 2, CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT), avg(value)
+  FROM model_metrics WHERE metric_name = 'accuracy' AND value IS NOT NULL GROUP BY 4),
+b AS (SELECT * FROM stats WHERE (alarm_name = 'accuracy' AND value < 0.95)
+      OR (alarm_name = 'high_risk_alerts' AND value > 10) OR (alarm_name = 'errors' AND value > 10)
+      OR (alarm_name = 'drift' AND value > 0.3)),
+g AS (SELECT *, p - row_number() OVER (PARTITION BY alarm_name ORDER BY p) AS grp FROM b),
+r AS (SELECT *, row_number() OVER (PARTITION BY alarm_name, grp ORDER BY p) AS len FROM g)
+SELECT alarm_name, make_timestamptz(p * secs * 1000000) AS period_start,
+       make_timestamptz((p + 1) * secs * 1000000) AS period_end, value
+FROM r WHERE len >= runs
+"""
