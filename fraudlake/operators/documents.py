@@ -33,11 +33,15 @@ LETTER_RUN = r"\p{L}+"
 TRANSCRIPT_SCHEMA = "struct<results: struct<transcripts: array<struct<transcript: string>>>, status: string>"
 
 
-def document_text(docs: DataFrame) -> DataFrame:
+def line_text(blocks: Column) -> Column:
     """LINE block texts joined with one space in reading order ('' when none)."""
-    lines = F.filter("blocks", lambda b: (b["BlockType"] == "LINE") & b["Text"].isNotNull())
-    text = F.array_join(F.transform(lines, lambda b: b["Text"]), " ")
-    return docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    lines = F.filter(blocks, lambda b: (b["BlockType"] == "LINE") & b["Text"].isNotNull())
+    return F.coalesce(F.array_join(F.transform(lines, lambda b: b["Text"]), " "), F.lit(""))
+
+
+def document_text(docs: DataFrame) -> DataFrame:
+    """Plain text of each document: its LINE blocks in reading order."""
+    return docs.select("doc_id", line_text(F.col("blocks")).alias("text"))
 
 
 def _has(arr: Column, value: str) -> Column:

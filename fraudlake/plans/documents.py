@@ -99,9 +99,7 @@ def document_report(spark: SparkSession, root: str, out: str | None = None) -> D
     phrases = _phrase_lists(docs_ops.key_phrases(texts), "document")
     base = d.select(
         "doc_id", "doc_key",
-        F.coalesce(F.array_join(F.transform(F.filter("blocks", lambda b: (b["BlockType"] == "LINE")
-                                                     & b["Text"].isNotNull()), lambda b: b["Text"]), " "),
-                   F.lit("")).alias("text"),
+        docs_ops.line_text(F.col("blocks")).alias("text"),
         docs_ops.form_pairs(F.col("blocks")).alias("forms"),
         F.coalesce(docs_ops.document_table_lists(F.col("blocks")),
                    F.array().cast("array<array<array<string>>>")).alias("tables"),
@@ -137,3 +135,35 @@ def call_report(spark: SparkSession, root: str, out: str | None = None) -> DataF
     report.withColumn("report_name", F.substring_index("call_key", "/", -1)).repartition("report_name") \
         .write.mode("overwrite").partitionBy("report_name").json(f"{out}/call_reports")
     return report
+
+
+DOCUMENT_TEXT_SQL = """
+SELECT doc_id, coalesce(array_to_string(list_transform(
+         list_filter(blocks, lambda b: b.BlockType = 'LINE' AND b.Text IS NOT NULL), lambda b: b.Text), ' '), '') AS text
+FROM doc_analyses
+"""
+
+ID_DOCUMENT_SUMMARY_SQL = """
+SELECT doc_id, doc_key, CAST(len(blocks) AS INTEGER) AS block_count, CAST(coalesce(pages, 0) AS INTEGER) AS page_count,
+       CAST(coalesce(len(faces), 0) AS INTEGER) AS face_count,
+       coalesce(list_transform(faces, lambda f: f.Confidence), []) AS face_confidences, size_bytes
+FROM doc_analyses WHERE doc_type = 'id_card'
+"""
+
+VALIDATE_ID_DOCUMENTS_SQL = """
+WITH d AS (SELECT doc_id, pages, coalesce(len(blocks), 0) = 0 AS no_text, coalesce(len(faces), 0) = 0 AS no_face,
+                  coalesce(list_sum(list_transform(faces, lambda f: coalesce(f.Confidence, 0.0))), 0.0)
+                    / greatest(1, coalesce(len(faces), 0)) AS mean_face
+           FROM doc_analyses WHERE doc_type = 'id_card')
+SELECT doc_id, NOT no_text AND NOT no_face AS is_valid,
+       list_filter([CASE WHEN no_text THEN 'No text detected' END, CASE WHEN no_face THEN 'No face detected' END],
+                   lambda x: x IS NOT NULL) AS issues,
+       (coalesce(pages, 0) + mean_face) / 2 AS confidence_score
+FROM d
+"""
+
+CALL_TRANSCRIPTS_SQL = """
+SELECT call_id, CASE WHEN json_valid(transcript_json)
+                     THEN json_extract_string(transcript_json, '$.results.transcripts[0].transcript') END AS transcript
+FROM call_results
+"""
