@@ -1,4 +1,4 @@
-"""Operators on small rows built here, odd rows included."""
+"""Operators on small rows built here (all made up for the tests), odd rows included."""
 
 from __future__ import annotations
 

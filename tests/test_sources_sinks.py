@@ -1,4 +1,4 @@
-"""Readers, sinks, merges and the serving load on small rows written here."""
+"""Readers, sinks, merges and the serving load on small made-up rows written here."""
 
 from __future__ import annotations
 
