@@ -40,15 +40,29 @@ def latest_by(df: DataFrame, key: str, order: list[str], carry: list[str] | None
     return out.select(key, *[F.col(f"_best.{c}").alias(c) for c in fields])
 
 
-def current_transactions(tx: DataFrame) -> DataFrame:
-    """Latest delivery of each non-NULL transaction id, all eleven columns.
+def current_transactions(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest delivery of each non-NULL transaction id.
 
     The latest ``ingest_ts`` wins; distinct deliveries at the same instant are
     ordered by ``DELIVERY_TIE_BREAK``.  Merging the result again with older or
     repeated deliveries gives the same rows, so reruns are idempotent.
+
+    With ``columns``, only those columns are returned and the comparison stops
+    at the last ordering column among them: deliveries tied up to there agree
+    on every requested column, so the rows are the same, and the scan can skip
+    the wide columns further down the order (free text, file names).
     """
-    out = latest_by(tx, "transaction_id", ["ingest_ts"] + DELIVERY_TIE_BREAK)
-    return out.select(*TRANSACTION_COLUMNS)
+    order = ["ingest_ts"] + DELIVERY_TIE_BREAK
+    if columns is None:
+        out = latest_by(tx, "transaction_id", order)
+        return out.select(*TRANSACTION_COLUMNS)
+    wanted = [c for c in columns if c != "transaction_id"]
+    last = max([order.index(c) for c in wanted if c in order] + [0])
+    extra = [c for c in wanted if c not in order]
+    if extra:
+        last = len(order) - 1
+    out = latest_by(tx, "transaction_id", order[: last + 1], extra)
+    return out.select("transaction_id", *wanted)
 
 
 def current_merchants(feed: DataFrame) -> DataFrame:

@@ -30,7 +30,12 @@ THRESHOLD = 0.5
 FLOORS = {"accuracy": 0.95, "precision": 0.90, "recall": 0.90, "f1": 0.90}
 
 # Boosted-tree settings: rounds, learning rate, depth, patience on validation AUC.
-GBT_PARAMS = {"max_rounds": 100, "step_size": 0.1, "max_depth": 7, "patience": 10, "seed": 42}
+# Spark cannot cap the number of leaves (the model is specified with 31-leaf
+# trees), so leaves must hold at least 100 training rows instead; 256 bins per
+# feature also makes split finding use every row on small tables, so the model
+# does not depend on how the rows happen to be partitioned.
+GBT_PARAMS = {"max_rounds": 100, "step_size": 0.1, "max_depth": 7, "patience": 10, "seed": 42,
+              "min_leaf_rows": 100, "max_bins": 256}
 
 
 def training_table(current: DataFrame) -> DataFrame:
@@ -146,6 +151,7 @@ def best_round(aucs: list[float], patience: int) -> int:
 def _gbt(rounds: int, params: dict) -> GBTClassifier:
     return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                          maxIter=rounds, stepSize=params["step_size"], maxDepth=params["max_depth"],
+                         minInstancesPerNode=params["min_leaf_rows"], maxBins=params["max_bins"],
                          seed=params["seed"], subsamplingRate=1.0, featureSubsetStrategy="all")
 
 
@@ -187,7 +193,8 @@ def train_random_forest(table: DataFrame, trees: int = 50, depth: int = 7, seed:
     stats = training_stats(table).first().asDict()
     train = with_weights(table.where(~F.col("is_validation")))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                numTrees=trees, maxDepth=depth, seed=seed)
+                                numTrees=trees, maxDepth=depth, seed=seed,
+                                minInstancesPerNode=GBT_PARAMS["min_leaf_rows"], maxBins=GBT_PARAMS["max_bins"])
     return Pipeline(stages=[SQLTransformer(statement=scaling_sql(stats)), _assembler(), rf]).fit(train)
 
 

@@ -98,14 +98,14 @@ def latest_fraud_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def join_identity(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions with the devices seen on them."""
-    cur = current_transactions(read_table(spark, root, "card_txns")).select(
-        "transaction_id", "card_id", "customer_id", "ts")
+    cur = current_transactions(read_table(spark, root, "card_txns"), ["card_id", "customer_id", "ts"])
     return joins.join_identity(cur, read_table(spark, root, "txn_identity"))
 
 
 def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard rows: current transactions with label, latest score and buckets."""
-    cur = current_transactions(read_table(spark, root, "card_txns"))
+    cur = current_transactions(read_table(spark, root, "card_txns"),
+                               ["customer_id", "ts", "amount", "merchant_category", "is_fraud"])
     return joins.dashboard_dataset(cur, read_table(spark, root, "fraud_analyses"))
 
 
@@ -129,14 +129,15 @@ def export_dashboard_csv(spark: SparkSession, root: str, start: str = "2024-01-0
 
 def merchant_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
     """Fraud exposure per merchant with its current record."""
-    cur = current_transactions(read_table(spark, root, "card_txns"))
+    cur = current_transactions(read_table(spark, root, "card_txns"), ["merchant_id", "is_fraud", "amount"])
     return joins.merchant_fraud_summary(cur, read_table(spark, root, "merchant_feed"))
 
 
 def star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and write the star schema; returns the fact table as written."""
     out = out or run_dir(spark, "star_schema")
-    cur = current_transactions(read_table(spark, root, "card_txns"))
+    cur = current_transactions(read_table(spark, root, "card_txns"),
+                               ["card_id", "customer_id", "merchant_id", "ts", "amount", "is_fraud"])
     tables = joins.star_schema(cur, read_table(spark, root, "merchant_feed"))
     for name, df in tables.items():
         sinks.write_parquet(df, f"{out}/{name}")

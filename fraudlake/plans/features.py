@@ -11,23 +11,24 @@ from fraudlake.operators.graph import card_device_components
 from fraudlake.sources.tables import read_table
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_transactions(read_table(spark, root, "card_txns"))
+def _current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return current_transactions(read_table(spark, root, "card_txns"), columns)
 
 
 def rolling_amount_features(spark: SparkSession, root: str) -> DataFrame:
     """Per card trailing 1, 3, 7 and 30 day amount statistics."""
-    return windows.rolling_amount_features(_current(spark, root))
+    return windows.rolling_amount_features(_current(spark, root, ["card_id", "ts", "amount"]))
 
 
 def entity_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed merchant and customer fraud rates from strictly earlier rows."""
-    return windows.entity_risk_scores(_current(spark, root))
+    return windows.entity_risk_scores(
+        _current(spark, root, ["ts", "merchant_id", "customer_id", "is_fraud"]))
 
 
 def apply_fraud_rules(spark: SparkSession, root: str) -> DataFrame:
     """Amount-limit, velocity and anomaly rule flags per transaction."""
-    return windows.apply_fraud_rules(_current(spark, root))
+    return windows.apply_fraud_rules(_current(spark, root, ["card_id", "ts", "amount"]))
 
 
 def device_pairs(current: DataFrame, identity: DataFrame) -> DataFrame:
@@ -38,13 +39,15 @@ def device_pairs(current: DataFrame, identity: DataFrame) -> DataFrame:
 
 def device_network_features(spark: SparkSession, root: str) -> DataFrame:
     """Recent transactions, cards and customers seen on the same device."""
-    pairs = device_pairs(_current(spark, root), read_table(spark, root, "txn_identity"))
+    pairs = device_pairs(_current(spark, root, ["ts", "card_id", "customer_id"]),
+                         read_table(spark, root, "txn_identity"))
     return windows.device_network_features(pairs)
 
 
 def device_card_components(spark: SparkSession, root: str) -> DataFrame:
     """Rings of cards linked through shared devices."""
-    pairs = device_pairs(_current(spark, root), read_table(spark, root, "txn_identity"))
+    pairs = device_pairs(_current(spark, root, ["ts", "card_id", "customer_id"]),
+                         read_table(spark, root, "txn_identity"))
     return card_device_components(pairs.where(F.col("card_id").isNotNull()))
 
 

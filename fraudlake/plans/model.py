@@ -23,7 +23,8 @@ META_SCHEMA = ("model_version string, rounds int, train_rows bigint, validation_
 def training_split(spark: SparkSession, root: str) -> DataFrame:
     """The training table with its validation flag, checkpointed so the
     entity-risk windows are computed once for all uses."""
-    table = m.split_train_validation(m.training_table(current_transactions(read_table(spark, root, "card_txns"))))
+    table = m.split_train_validation(m.training_table(current_transactions(
+        read_table(spark, root, "card_txns"), ["ts", "amount", "is_fraud", "merchant_id", "customer_id"])))
     state_dir(spark, "checkpoints")
     return table.checkpoint()
 
@@ -138,7 +139,7 @@ def evaluate_model_gate(spark: SparkSession, root: str, out: str | None = None)
 def scored_analyses(spark: SparkSession, root: str) -> DataFrame:
     """Per current transaction, its latest analysis with a score: actual and
     predicted labels and the model version."""
-    cur = current_transactions(read_table(spark, root, "card_txns")).select("transaction_id", "is_fraud")
+    cur = current_transactions(read_table(spark, root, "card_txns"), ["is_fraud"])
     latest = latest_analyses(read_table(spark, root, "fraud_analyses"), require_score=True)
     return cur.join(latest, "transaction_id").select(
         "transaction_id", "model_version", "risk_score",
@@ -192,7 +193,7 @@ def ensemble_score(spark: SparkSession, root: str) -> DataFrame:
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Daily drift of amount and hour against the January baseline."""
     from fraudlake.operators.drift import daily_drift
-    cur = current_transactions(read_table(spark, root, "card_txns"))
+    cur = current_transactions(read_table(spark, root, "card_txns"), ["ts", "amount"])
     return daily_drift(cur)
 
 
