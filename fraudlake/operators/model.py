@@ -119,19 +119,19 @@ def probability_of_fraud(scored: DataFrame) -> Column:
 
 
 def _per_round_validation_auc(model, val: DataFrame) -> list[float]:
-    """Validation AUC after each boosting round, from the trees' own outputs."""
-    trees = model.trees
-    weights = model.treeWeights
+    """Validation AUC after each boosting round, from the trees' own outputs.
+
+    Each tree adds one prediction column; the weighted running sum over the
+    array of predictions gives the margin after every round, so the plan
+    grows linearly with the number of rounds."""
     scored = val
-    for i, tree in enumerate(trees):
+    for i, tree in enumerate(model.trees):
         scored = tree.setPredictionCol(f"_tree{i}").transform(scored)
-    margins = []
-    running = F.lit(0.0)
-    for i, w in enumerate(weights):
-        running = running + F.lit(float(w)) * F.col(f"_tree{i}")
-        margins.append(running)
-    rounds = scored.select((F.col("label") == 1.0).alias("_y"),
-                           F.posexplode(F.array(*margins)).alias("round", "margin"))
+    preds = F.array(*[F.lit(float(w)) * F.col(f"_tree{i}") for i, w in enumerate(model.treeWeights)])
+    steps = scored.select((F.col("label") == 1.0).alias("_y"), preds.alias("_p"))
+    running = F.aggregate("_p", F.array().cast("array<double>"),
+                          lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
+    rounds = steps.select("_y", F.posexplode(running).alias("round", "margin"))
     by_round = auc(rounds, ["round"], "margin", "_y").orderBy("round").collect()
     return [r["auc"] if r["auc"] is not None else 0.0 for r in by_round]
 
