@@ -1,13 +1,14 @@
-"""Connected components of cards linked through shared devices.
-
-Minimum-label propagation over the card-device bipartite graph: every card
-starts with its own id as label; each round a device takes the smallest label
-of its cards, every card the smallest label of its devices, and then the label
-of that label (pointer jumping), so long chains settle in few rounds.  Both steps are
-``groupBy().agg(min)``, which combines on the map side, so a device shared by
-a large share of the cards is reduced before the shuffle.  Each round's labels
-are checkpointed to the shared checkpoint folder, which keeps the plan short
-and lets a lost executor recompute one round, not the whole history.
+"""Connected components of members linked through shared groups.
+
+Minimum-label propagation over a bipartite graph, such as cards and the
+devices they share: every member starts with its own id as label; each round a
+group takes the smallest label of its members, every member the smallest label
+of its groups, and then the label of that label (pointer jumping), so long
+chains settle in few rounds.  Both steps are ``groupBy().agg(min)``, which
+combines on the map side, so a group shared by a large share of the members is
+reduced before the shuffle.  Each round's labels are checkpointed to the shared
+checkpoint folder, which keeps the plan short and lets a lost executor
+recompute one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -18,36 +19,40 @@ from pyspark.sql import functions as F
 from fraudlake.session import shared_dir
 
 
-def card_device_components(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """``links`` has ``card_id`` and ``device_id`` (non-NULL).  Returns one row
-    per linked card: ``component_id`` (smallest card id of its component) and
-    ``component_size``.  Runs until no label changes; ``max_rounds`` only
-    guards against a non-terminating input and raises when reached."""
-    spark = links.sparkSession
-    shared_dir(spark)  # makes sure a checkpoint folder is set
-    edges = links.select("card_id", "device_id").distinct().checkpoint()
-    labels = edges.select("card_id").distinct().withColumn("label", F.col("card_id")).checkpoint()
+def component_labels(links: DataFrame, member: str, group: str, max_rounds: int | None = None) -> DataFrame:
+    """``links`` has non-NULL columns ``member`` and ``group``.  Returns each
+    member once with ``label``, the smallest member of its component.  Runs
+    until no label changes; ``max_rounds`` only guards against a
+    non-terminating input and raises when reached."""
+    shared_dir(links.sparkSession)  # makes sure a checkpoint folder is set
+    edges = links.select(F.col(member).alias("_member"), F.col(group).alias("_group")).distinct().checkpoint()
+    labels = edges.select("_member").distinct().withColumn("label", F.col("_member")).checkpoint()
     rounds = 0
     while True:
         rounds += 1
-        device_label = (edges.join(labels, "card_id").groupBy("device_id")
-                        .agg(F.min("label").alias("label")))
-        offered = (edges.join(device_label, "device_id").groupBy("card_id")
-                   .agg(F.min("label").alias("offer")))
-        proposed = (labels.join(offered, "card_id", "left")
-                    .select("card_id", "label", F.least("label", F.coalesce("offer", "label")).alias("new")))
-        # Pointer jumping: a card also takes the label of its new label, which
+        group_label = edges.join(labels, "_member").groupBy("_group").agg(F.min("label").alias("label"))
+        offered = edges.join(group_label, "_group").groupBy("_member").agg(F.min("label").alias("offer"))
+        proposed = (labels.join(offered, "_member", "left")
+                    .select("_member", "label", F.least("label", F.coalesce("offer", "label")).alias("new")))
+        # Pointer jumping: a member also takes the label of its new label, which
         # roughly halves the remaining distance each round.
-        hop = proposed.select(F.col("card_id").alias("_via"), F.col("new").alias("_hop"))
+        hop = proposed.select(F.col("_member").alias("_via"), F.col("new").alias("_hop"))
         updated = (proposed.join(hop, proposed["new"] == hop["_via"], "left")
-                   .select("card_id", F.least("new", F.coalesce("_hop", "new")).alias("new"), "label")
-                   .select("card_id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed"))
+                   .select("_member", F.least("new", F.coalesce("_hop", "new")).alias("new"), "label")
+                   .select("_member", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
+            return labels.withColumnRenamed("_member", member)
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def card_device_components(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``links`` has ``card_id`` and ``device_id`` (non-NULL).  Returns one row
+    per linked card: ``component_id`` (smallest card id of its component) and
+    ``component_size``."""
+    labels = component_labels(links, "card_id", "device_id", max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("card_id", F.col("label").alias("component_id"), "component_size")
