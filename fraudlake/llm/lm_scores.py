@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.llm.packing import encoder
+from fraudlake.llm.packing import token_ids
 
 SLOTS = 1 << 22
 WORDS = 1 << 16          # room for the vocabulary; the last id marks a text's start
@@ -30,14 +30,13 @@ CHUNK_TOKENS = 1 << 20
 
 def _chunks(texts: pd.Series, ranks: str) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """First row, lengths, tokens and previous tokens of runs of whole texts."""
-    encode = encoder(ranks).encode_to_numpy
     held, size, first = [], 0, 0
     for row, text in enumerate(texts):
-        held.append(encode(text) if isinstance(text, str) else np.zeros(0, dtype=np.uint32))
+        held.append(np.array(token_ids(text, ranks), dtype=np.int64))
         size += len(held[-1])
         if size >= CHUNK_TOKENS or row == len(texts) - 1:
             lengths = np.array([len(x) for x in held])
-            token = np.concatenate(held).astype(np.int64)
+            token = np.concatenate(held)
             before = np.append(START, token[:-1])[:len(token)]
             starts = np.cumsum(lengths) - lengths
             before[starts[lengths > 0]] = START

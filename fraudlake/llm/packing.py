@@ -20,8 +20,9 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# The published split pattern of the byte-level vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The published split pattern of the byte-level vocabulary, in its faster form
+# without needless backtracking.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
 QUERY_TERMS = 16
@@ -29,13 +30,14 @@ NEIGHBOURS = 12
 _LOADED: dict[str, tiktoken.Encoding] = {}
 
 
-def encoder(ranks: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file, loaded once per process."""
+def token_ids(text: str | None, ranks: str) -> list[int]:
+    """Ids of a text by the byte-level tokenizer of a rank file, which is
+    loaded once per process.  A null text has none."""
     if ranks not in _LOADED:
         with open(ranks, "rb") as lines:
             table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         _LOADED[ranks] = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return _LOADED[ranks]
+    return _LOADED[ranks].encode_ordinary(text) if isinstance(text, str) else []
 
 
 class Bm25Shard:
@@ -133,12 +135,11 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
     each.  Sequence ids are unique but not gapless."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks).encode_to_numpy
         number = TaskContext.get().partitionId() << 36
         for batch in batches:
             if not len(batch):
                 continue
-            ids = [np.append(encode(t, disallowed_special=()) if isinstance(t, str) else (), end_id).astype("<u4") for t in batch["text"]]
+            ids = [np.array([*token_ids(t, ranks), end_id], dtype="<u4") for t in batch["text"]]
             out = pd.DataFrame(pack_shard(ids, window), columns=["doc", "start", "length", "sequence_id", "offset"])
             out["doc_id"] = batch["doc_id"].astype("Int64").to_numpy()[out["doc"]]
             out["doc_tokens"] = np.array([len(x) for x in ids])[out["doc"]]
