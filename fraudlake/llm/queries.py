@@ -114,12 +114,12 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The two best segmentations of every document, with checksums of the ids
-    and of the text they decode to."""
+    """The two best segmentations of every document with a checksum of their
+    ids, and for the best one also that of the text it decodes to."""
     model = tokenizer_file(PIECES, folder)
     rows = segmentation.encode(read_table(spark, root, "documents"), model, n=2)
     return rows.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("pieces"), F.crc32("ids").alias("ids_crc32"),
-                       F.crc32(segmentation.decode(F.col("ids"), model).cast("binary")).alias("text_crc32"))
+                       F.crc32(segmentation.decode(F.when(F.col("rank") == 1, F.col("ids")), model).cast("binary")).alias("text_crc32"))
 
 
 def packed_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

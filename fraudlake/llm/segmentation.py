@@ -11,25 +11,33 @@ whose second choice costs least.
 
 from __future__ import annotations
 
+import re
+from array import array
+from bisect import insort
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from math import inf
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"         # stands for a blank in pieces
-MOST_WORDS = 1_000_000   # words kept per process before the store starts anew
+STEPS = 1 << 20       # scores are multiples of 1/STEPS, so that sums are exact and ties are ties
+MOST_WORDS = 900_000
 OUT_BYTES = 8 << 20
 
 
-class PieceModel:
-    """Pieces with log-probabilities, and the segmentations found so far."""
+class PieceModel(dict):
+    """Pieces with log-probabilities.
+
+    As a dictionary it holds the words met first: the best segmentation's score
+    and ids (unsigned 32-bit), what the second choice costs, and the other choices.
+    Words beyond ``MOST_WORDS`` are segmented anew each time."""
 
     def __init__(self, path: str, n: int):
+        super().__init__()
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         scores = np.array([model.get_score(i) for i in ids])
@@ -37,93 +45,114 @@ class PieceModel:
             # A merge model stores ranks: take them as places in a Zipf distribution.
             rank = np.minimum(-scores, len(scores)) + 10
             scores = -np.log(rank) - np.log((1 / rank).sum())
+        scores = np.round(scores * STEPS) / STEPS
         self.n = n
         self.pieces = {model.id_to_piece(i): (float(s), i) for i, s in zip(ids, scores)}
-        self.longest = max(map(len, self.pieces))
+        self.tree: dict = {}     # a level per character; "" holds the piece that ends there
+        for piece, entry in self.pieces.items():
+            node = self.tree
+            for c in piece.replace(SPACE, " "):
+                node = node.setdefault(c, {})
+            node[""] = entry
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = float(scores.min()) - 2
-        self.text = [b""] * model.vocab_size()
+        texts = [b""] * model.vocab_size()
         for piece, (_, i) in self.pieces.items():
-            self.text[i] = piece.replace(SPACE, " ").encode()
+            texts[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
-            self.text[i] = bytes([b])
+            texts[i] = bytes([b])
+        self.sizes = np.array([len(t) for t in texts])
+        self.places = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(texts), dtype=np.uint8)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("a piece spans the start of a word; words can't be told apart")
-        self.words: dict[str, tuple[float, list[tuple[float, bytes]]]] = {}
 
     def segmentations(self, unit: str) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of ``unit``: score and ids (unsigned 32-bit)."""
-        size, pieces, longest = len(unit), self.pieces, self.longest
-        best = [0.0] + [-np.inf] * size
-        edges: list[list] = [[] for _ in range(size + 1)]
+        size, tree = len(unit), self.tree
+        best = [0.0] + [-inf] * size
+        edges: list[list] = [[] for _ in best]
         for i in range(size):
-            here = best[i]
-            for j in range(i + 1, min(i + longest, size) + 1):
-                piece = pieces.get(unit[i:j])
-                if piece is None:
-                    if j > i + 1:
-                        continue
-                    raw = unit[i].encode("utf-8", "replace")
-                    piece = (self.byte_score * len(raw), tuple(self.bytes[b] for b in raw))
-                score = here + piece[0]
-                edges[j].append((i, piece))
-                if score > best[j]:
-                    best[j] = score
-        # Of equal costs the hypothesis nearest the start goes first, so that ties
-        # lead straight to results; rounding keeps float noise out of it.
-        found, heap, order = [], [(round(-best[size], 6), size, 0, 0.0, None)], 0
-        while heap and len(found) < self.n:
-            _, at, _, behind, tail = heappop(heap)
+            here, node = best[i], tree
+            if unit[i] not in tree or "" not in tree[unit[i]]:  # no piece of its own: spell it in bytes
+                raw = unit[i].encode("utf-8", "replace")
+                score = self.byte_score * len(raw)
+                edges[i + 1].append((i, score, [self.bytes[b] for b in raw]))
+                best[i + 1] = max(best[i + 1], here + score)
+            for j in range(i, size):
+                node = node.get(unit[j])
+                if node is None:
+                    break
+                if "" in node:
+                    score, piece = node[""]
+                    edges[j + 1].append((i, score, piece))
+                    if here + score > best[j + 1]:
+                        best[j + 1] = here + score
+        # Every hypothesis stands for a result of just its cost, so no more than the
+        # wanted number is kept.  Of equal costs the one nearest the start goes
+        # first, so that ties lead straight to results.
+        found, wanted, order = [], self.n, 0
+        open_ = [(-best[size], size, 0, 0.0, None)]
+        while open_ and wanted:
+            _, at, _, behind, tail = open_.pop(0)
             if not at:
-                ids = []
+                ids = array("I")
                 while tail:
                     piece, tail = tail
-                    ids.extend(piece) if isinstance(piece, tuple) else ids.append(piece)
-                found.append((behind, np.array(ids, dtype="<u4").tobytes()))
+                    ids.append(piece) if isinstance(piece, int) else ids.extend(piece)
+                found.append((behind, ids.tobytes()))
+                wanted -= 1
                 continue
-            for start, (score, piece) in edges[at]:
+            for start, score, piece in edges[at]:
                 order += 1
-                total = behind + score
-                heappush(heap, (round(-(total + best[start]), 6), start, order, total, (piece, tail)))
+                score += behind
+                cost = -score - best[start]
+                if len(open_) < wanted:
+                    insort(open_, (cost, start, order, score, (piece, tail)))
+                elif cost < open_[-1][0]:
+                    insort(open_, (cost, start, order, score, (piece, tail)))
+                    del open_[-1]
         return found
 
-    def word(self, unit: str) -> tuple[float, list[tuple[float, bytes]]]:
-        """What the second choice costs, and all choices."""
-        choices = self.segmentations(unit)
-        kept = self.words[unit] = (choices[0][0] - choices[1][0] if len(choices) > 1 else np.inf, choices)
-        return kept
+    def __missing__(self, unit: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
+        (score, ids), *others = self.segmentations(unit)
+        choices = (score, ids, score - others[0][0] if others else inf, tuple(others))
+        if len(self) < MOST_WORDS:
+            self[unit] = choices
+        return choices
 
     def best_of_text(self, text: str) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a whole text."""
         if not text:
             return [(0.0, b"")]
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        known = self.words
-        units = [known.get(u) or self.word(u) for u in UNIT.findall(SPACE + text.replace(" ", SPACE))]
-        cost = np.array([u[0] for u in units])
-        ids = [u[1][0][1] for u in units]
-        whole = sum(u[1][0][0] for u in units)
-        few = self.n - 1
+        units = list(map(self.__getitem__, UNIT.findall(" " + text)))
+        scores, ids, cost, _ = zip(*units)
+        whole, few, cost = sum(scores), self.n - 1, np.array(cost)
         near = np.sort(np.argpartition(cost, few)[:few]) if len(cost) > few else np.arange(len(cost))
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for k in near:  # no other word changes in the n best
-            choices = units[k][1]
-            ways = sorted(((lost + choices[0][0] - score, (*changed, (k, other)) if other else changed)
-                           for lost, changed in ways for other, (score, _) in enumerate(choices)))[:self.n]
+            score, _, _, others = units[k]
+            ways = sorted([*ways, *((lost + score - less, (*changed, (k, other)))
+                                    for lost, changed in ways for other, (less, _) in enumerate(others))])[:self.n]
         out = []
         for lost, changed in ways:
-            parts = ids
-            if changed:
-                parts = ids.copy()
-                for k, other in changed:
-                    parts[k] = units[k][1][other][1]
+            parts = list(ids) if changed else ids
+            for k, other in changed:
+                parts[k] = units[k][3][other][1]
             out.append((whole - lost, b"".join(parts)))
         return out
 
+    def text(self, ids: bytes) -> str:
+        """The text of a segmentation, without the blank put before it."""
+        ids = np.frombuffer(ids, dtype="<u4")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        letters = np.repeat(self.places[ids] - ends + sizes, sizes)
+        return self.letters[letters + np.arange(len(letters))].tobytes()[1:].decode("utf-8", "replace")
+
 
 # A word with the blanks before it.
-UNIT = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+UNIT = re.compile(" +[^ ]*")
 _LOADED: dict[tuple[str, int], PieceModel] = {}
 
 
@@ -167,8 +196,7 @@ def decode(ids: Column, model: str) -> Column:
 
     @F.pandas_udf("string")
     def text(column: pd.Series) -> pd.Series:
-        piece = piece_model(model).text.__getitem__
-        return pd.Series([None if x is None else b"".join(map(piece, np.frombuffer(x, dtype="<u4").tolist()))[1:].decode("utf-8", "replace")
-                          for x in column], dtype=object)
+        pieces = piece_model(model)
+        return pd.Series([None if x is None else pieces.text(x) for x in column], dtype=object)
 
     return text(ids)

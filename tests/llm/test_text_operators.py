@@ -187,7 +187,7 @@ def all_ways(model: segmentation.PieceModel, unit: str) -> list[float]:
     if not unit:
         return [0.0]
     out = []
-    for n in range(1, min(len(unit), model.longest) + 1):
+    for n in range(1, min(len(unit), 16) + 1):
         piece = model.pieces.get(unit[:n])
         score = piece[0] if piece else model.byte_score * len(unit[0].encode()) if n == 1 else None
         if score is not None:
@@ -198,6 +198,7 @@ def all_ways(model: segmentation.PieceModel, unit: str) -> list[float]:
 @pytest.mark.parametrize("text", ["the cat", "a  bb c", "aaaa", "½ x", "hello"])
 def test_best_segmentations_are_the_best_of_all(text):
     model = segmentation.PieceModel(PIECES, 6)
+    # The reference walks the pieces as the model file writes them.
     want = all_ways(model, segmentation.SPACE + text.replace(" ", segmentation.SPACE))[:6]
     assert np.allclose([score for score, _ in model.best_of_text(text)], want)
 
