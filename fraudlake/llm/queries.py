@@ -94,7 +94,9 @@ def target_likeness(spark: SparkSession, root: str, folder: str | None = None) -
     labelled as good and all documents."""
     docs, ranks = read_table(spark, root, "documents"), tokenizer_file(BYTE_RANKS, folder)
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
-    models = lm_scores.train(docs.select("doc_id", "text").join(good, "doc_id", "left"), ranks)
+    # A merge join at every size: labels grow with the documents.
+    marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
+    models = lm_scores.train(marked, ranks)
     return lm_scores.cross_entropy_difference(docs, models, ranks)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"         # stands for a blank in pieces
 STEPS = 1 << 20       # scores are multiples of 1/STEPS, so that sums are exact and ties are ties
-MOST_WORDS = 900_000
+MOST_WORDS = 250_000
 OUT_BYTES = 8 << 20
 
 
@@ -83,8 +83,8 @@ class PieceModel(dict):
                 node = node.get(unit[j])
                 if node is None:
                     break
-                if "" in node:
-                    score, piece = node[""]
+                if entry := node.get(""):
+                    score, piece = entry
                     edges[j + 1].append((i, score, piece))
                     if here + score > best[j + 1]:
                         best[j + 1] = here + score
