@@ -81,23 +81,29 @@ def star_schema(current: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
     """Transaction facts with card, customer, merchant and date dimensions.
 
     Surrogate keys are hashes of the natural keys, so facts get their keys
-    by projection and need no join back to the dimensions.
+    by projection and need no join back to the dimensions.  Every fact has its
+    row in each dimension: missing keys belong to a member without a natural
+    key, missing dates to 1900-01-01, and merchants that the feed lacks have a
+    row without details.
     """
     from fraudlake.functions.time import utc_date
     facts = current.select(
         "transaction_id", surrogate_key("card_id").alias("card_key"),
         surrogate_key("customer_id").alias("customer_key"),
         surrogate_key("merchant_id").alias("merchant_key"),
-        utc_date("ts").alias("date_key"), "ts", "amount", is_fraud_flag().alias("is_fraud"))
-    cards = (current.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
+        F.coalesce(utc_date("ts"), F.lit("1900-01-01").cast("date")).alias("date_key"), "ts", "amount", is_fraud_flag().alias("is_fraud"))
+    cards = (current.groupBy("card_id").agg(
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
         F.count_distinct("customer_id").alias("customer_count"))
         .withColumn("card_key", surrogate_key("card_id")))
-    customers = (current.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    customers = (current.groupBy("customer_id").agg(
         F.min("ts").alias("first_seen"), F.count_distinct("card_id").alias("card_count"))
         .withColumn("customer_key", surrogate_key("customer_id")))
-    merchants = (current_merchants(feed).withColumn("merchant_key", surrogate_key("merchant_id")))
-    dates = (facts.where(F.col("date_key").isNotNull()).select("date_key").distinct()
+    known = current_merchants(feed)
+    unlisted = current.select("merchant_id").distinct().join(known, "merchant_id", "left_anti")
+    merchants = (known.unionByName(unlisted, allowMissingColumns=True)
+                 .withColumn("merchant_key", surrogate_key("merchant_id")))
+    dates = (facts.select("date_key").distinct()
              .withColumns({"year": F.year("date_key"), "month": F.month("date_key"),
                            "day": F.dayofmonth("date_key"),
                            "day_of_week": F.dayofweek("date_key")}))

@@ -38,11 +38,18 @@ GBT_PARAMS = {"max_rounds": 100, "step_size": 0.1, "max_depth": 7, "patience": 1
               "min_leaf_rows": 100, "max_bins": 256}
 
 
+def trainable(current: DataFrame) -> DataFrame:
+    """Current transactions with an id, time, merchant, customer and usable
+    amount, and their ``label`` (1.0 for fraud)."""
+    needed = F.lit(True)
+    for c in ("transaction_id", "ts", "merchant_id", "customer_id"):
+        needed = needed & F.col(c).isNotNull()
+    return current.where(needed & usable(F.col("amount"))).withColumn("label", F.when(is_fraud_flag(), 1.0).otherwise(0.0))
+
+
 def training_table(current: DataFrame) -> DataFrame:
-    """One row per current transaction with a time, merchant, customer and
-    usable amount: the five features and the label (1.0 for fraud)."""
-    rows = current.where(F.col("ts").isNotNull() & F.col("merchant_id").isNotNull()
-                         & F.col("customer_id").isNotNull() & usable(F.col("amount")))
+    """One row per trainable transaction: the five features and the label."""
+    rows = trainable(current)
     # Risk history counts every current transaction, also those not trained on.
     risk = entity_risk_scores(current).select("transaction_id", "merchant_risk_score", "customer_risk_score")
     return rows.join(risk, "transaction_id").select(
@@ -50,8 +57,7 @@ def training_table(current: DataFrame) -> DataFrame:
         F.col("amount").cast("double").alias("amount"),
         utc_hour("ts").cast("double").alias("hour"),
         utc_day_of_week("ts").cast("double").alias("day_of_week"),
-        "merchant_risk_score", "customer_risk_score",
-        F.when(is_fraud_flag(), 1.0).otherwise(0.0).alias("label"))
+        "merchant_risk_score", "customer_risk_score", "label")
 
 
 def validation_flag(id_col: Column, fraction: float = 0.2, seed: int = 42) -> Column:

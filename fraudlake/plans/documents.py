@@ -110,9 +110,17 @@ def document_report(spark: SparkSession, root: str, out: str | None = None) -> D
                       F.coalesce("entities", F.array().cast(ENTITY_LIST_TYPE)).alias("entities"),
                       F.coalesce("key_phrases", F.array().cast("array<string>")).alias("key_phrases"),
                       "pages", "size_bytes", "report_name"))
-    path = f"{out}/document_reports"
-    report.repartition("report_name").write.mode("overwrite").partitionBy("report_name").json(path)
-    return report
+    return _write_reports(report, f"{out}/document_reports")
+
+
+def _write_reports(report: DataFrame, path: str) -> DataFrame:
+    """Store the records once; write one JSON report each from what was stored
+    and return that."""
+    spark = report.sparkSession
+    report.write.mode("overwrite").parquet(f"{path}_table")
+    stored = spark.read.parquet(f"{path}_table")
+    stored.repartition("report_name").write.mode("overwrite").partitionBy("report_name").json(path)
+    return stored
 
 
 def call_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -132,9 +140,8 @@ def call_report(spark: SparkSession, root: str, out: str | None = None) -> DataF
         F.col("s.sentiment").alias("sentiment"), F.col("s.positive_score").alias("positive_score"),
         F.col("s.negative_score").alias("negative_score"),
         F.coalesce("entities", F.array().cast(ENTITY_LIST_TYPE)).alias("entities")))
-    report.withColumn("report_name", F.substring_index("call_key", "/", -1)).repartition("report_name") \
-        .write.mode("overwrite").partitionBy("report_name").json(f"{out}/call_reports")
-    return report
+    named = report.withColumn("report_name", F.substring_index("call_key", "/", -1))
+    return _write_reports(named, f"{out}/call_reports").select(report.columns)
 
 
 DOCUMENT_TEXT_SQL = """

@@ -20,11 +20,15 @@ META_SCHEMA = ("model_version string, rounds int, train_rows bigint, validation_
                "validation_auc double")
 
 
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return current_transactions(read_table(spark, root, "card_txns"),
+                                ["ts", "amount", "is_fraud", "merchant_id", "customer_id"])
+
+
 def training_split(spark: SparkSession, root: str) -> DataFrame:
     """The training table with its validation flag, checkpointed so the
     entity-risk windows are computed once for all uses."""
-    table = m.split_train_validation(m.training_table(current_transactions(
-        read_table(spark, root, "card_txns"), ["ts", "amount", "is_fraud", "merchant_id", "customer_id"])))
+    table = m.split_train_validation(m.training_table(_current(spark, root)))
     state_dir(spark, "checkpoints")
     return table.checkpoint()
 
@@ -77,7 +81,7 @@ def train_fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def split_train_validation(spark: SparkSession, root: str) -> DataFrame:
     """Seeded, repeatable 80/20 split of the training table."""
-    return training_split(spark, root).select("transaction_id", "is_validation")
+    return m.split_train_validation(m.trainable(_current(spark, root))).select("transaction_id", "is_validation")
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +91,7 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Class weights that balance fraud and legitimate training rows."""
-    return m.class_weights(training_split(spark, root))
+    return m.class_weights(m.trainable(_current(spark, root)))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +103,8 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_transactions_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Score the training table with the saved model and append the analyses
-    to the fraud analysis table."""
+    """Score the training table with the saved model and add the analyses to
+    the fraud analysis table; a rerun with the same model replaces its own."""
     out = out or run_dir(spark, "score_transactions_batch")
     model, meta = load_or_train(spark, root)
     table = training_split(spark, root)
@@ -108,11 +112,11 @@ def score_transactions_batch(spark: SparkSession, root: str, out: str | None = N
         "transaction_id", "fraud_probability", "threshold", "is_fraud",
         F.lit(meta["model_version"]).alias("model_version"), m.features_json().alias("features_used"))
     analyses = scored.select(
-        F.concat(F.lit("fa_"), F.substring(F.sha2(F.concat_ws("|", "transaction_id", "model_version"), 256), 1, 16))
+        F.concat(F.lit("fa_"), F.substring(F.sha2(F.concat_ws("|", "transaction_id", "model_version"), 256), 1, 47))
         .alias("analysis_id"), "transaction_id", F.col("fraud_probability").alias("risk_score"),
         "model_version", "features_used", F.current_timestamp().alias("analysis_timestamp"))
     sinks.write_parquet(scored, f"{out}/scored")
-    sinks.write_parquet(analyses, f"{out}/fraud_analysis", mode="append")
+    sinks.write_partitioned(analyses, f"{out}/fraud_analysis", ["model_version"])
     return spark.read.parquet(f"{out}/scored")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Daily fraud metrics; the mean fraud amount counts legitimate rows as 0.
@@ -26,6 +28,13 @@ def register_external_table(spark: SparkSession, name: str, path: str, schema: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} {cols}USING parquet LOCATION '{path}'")
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make a table read the files at ``path``, also when it exists already."""
+    register_external_table(spark, name, path)
+    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(quote(name))
+
+
 def replace_view(spark: SparkSession, name: str, sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {sql}")
 
@@ -51,7 +60,9 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
 def discover_schema(spark: SparkSession, table: str, files: DataFrame) -> DataFrame:
     """Compare landed files with a catalog table: columns only in the files are
     added to the table, columns only in the table are reported as deleted but
-    kept.  Returns one row per column with the change."""
+    kept.  Partition folders that the catalog lacks are added to a partitioned
+    table.  Returns one row per column, and per added partition, with the
+    change."""
     current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
     landed = {f.name: f.dataType.simpleString() for f in files.schema.fields}
     added = [(c, t) for c, t in landed.items() if c not in current]
@@ -62,4 +73,31 @@ def discover_schema(spark: SparkSession, table: str, files: DataFrame) -> DataFr
             + [(c, t, "deleted_not_applied") for c, t in current.items() if c not in landed]
             + [(c, t, "type_changed_not_applied") for c, t in landed.items() if c in current and current[c] != t]
             + [(c, t, "unchanged") for c, t in landed.items() if current.get(c) == t])
+    rows += [(p, "partition", "added") for p in add_partitions(spark, table)]
     return spark.createDataFrame(rows, "column_name string, data_type string, change string")
+
+
+def partition_names(spark: SparkSession, table: str) -> list[str]:
+    """Partitions known to the catalog (``column=value``), none for a plain table."""
+    if not any(c.isPartition for c in spark.catalog.listColumns(table)):
+        return []
+    return [r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
+
+
+def add_partitions(spark: SparkSession, table: str) -> list[str]:
+    """Add the table's partition folders that the catalog lacks and name them."""
+    if not any(c.isPartition for c in spark.catalog.listColumns(table)):
+        return []
+    known = set(partition_names(spark, table))
+    spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
+    return sorted(set(partition_names(spark, table)) - known)
+
+
+def expire_partitions(spark: SparkSession, table: str, column: str, cutoff: dt.date) -> list[str]:
+    """Delete the partitions of a stored table dated before ``cutoff``; no row
+    is read or rewritten.  Returns what was deleted."""
+    dated = [p for p in partition_names(spark, table) if not p.endswith("=__HIVE_DEFAULT_PARTITION__")]
+    expired = [p for p in dated if dt.date.fromisoformat(p.split("=", 1)[1]) < cutoff]
+    for p in expired:
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({column} = DATE'{p.split('=', 1)[1]}')")
+    return expired

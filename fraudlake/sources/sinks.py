@@ -7,6 +7,7 @@ the partitions present in the new rows and leaves every other date alone.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
     """Compressed Parquet partitioned by ``by``.  Rows are first clustered by
-    the partition columns so each task writes few files, and only the
-    partitions present in ``df`` are replaced."""
-    (df.repartition(*[F.col(c) for c in by]).write.mode("overwrite")
+    the partition columns so each task writes few files; a large partition is
+    split between tasks.  Only the partitions present in ``df`` are replaced."""
+    (df.hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
      .partitionBy(*by).parquet(path))
     return path
@@ -64,7 +65,7 @@ def land_raw(df: DataFrame, root: str, ts: str = "received_at") -> str:
     """Land records as headered CSV under year/month/day folders of their
     arrival time; landing a date again replaces that date's folder only."""
     dated = arrival_parts(df, ts)
-    (dated.repartition("year", "month", "day").write.mode("overwrite")
+    (dated.hint("rebalance", "year", "month", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .partitionBy("year", "month", "day").csv(root))
     return root
@@ -99,7 +100,9 @@ def write_json_report(df: DataFrame, root: str, name: str, run_ts: dt.datetime |
     return path
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> str:
-    """Keep rejected rows and their reasons as JSON, added to earlier rejects."""
-    rejects.write.mode("append").json(path)
+def write_quarantine(rejects: DataFrame, path: str, source: str) -> str:
+    """Keep the rejected rows of ``source`` and their reasons as JSON.  A rerun
+    on the same source replaces its rejects; those of other sources stay."""
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    rejects.write.mode("overwrite").json(f"{path}/source_key={key}")
     return path
