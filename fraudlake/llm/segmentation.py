@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"         # stands for a blank in pieces
 STEPS = 1 << 20       # scores are multiples of 1/STEPS, so that sums are exact and ties are ties
-MOST_WORDS = 250_000
+MOST_WORDS = 100_000
 OUT_BYTES = 8 << 20
 
 
@@ -165,8 +165,9 @@ def piece_model(path: str, n: int = 1) -> PieceModel:
 
 def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
     """The ``n`` best segmentations of every text of ``docs`` (``doc_id``,
-    ``text``), as rows ``doc_id``, ``rank`` (from 1), ``score`` and ``ids``
-    (little-endian unsigned 32-bit integers).
+    ``text``), as rows ``doc_id``, ``rank`` (from 1), ``score``, ``ids``
+    (little-endian unsigned 32-bit integers) and ``decoded``, the text that the
+    best one's ids decode to (null for the others).
 
     ``model`` is a file that every executor can open.  A null text has no row,
     an empty one a single row without ids; a text with fewer than ``n``
@@ -178,7 +179,8 @@ def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 if isinstance(text, str):
                     found = pieces.best_of_text(text)
-                    rows += [(doc, rank, score, ids) for rank, (score, ids) in enumerate(found, 1)]
+                    rows += [(doc, rank, score, ids, pieces.text(ids) if rank == 1 else None)
+                             for rank, (score, ids) in enumerate(found, 1)]
                     size += sum(len(ids) for _, ids in found)
                 if size > OUT_BYTES:
                     yield frame(rows)
@@ -186,9 +188,9 @@ def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
         yield frame(rows)
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids"]).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids", "decoded"]).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, rank int, score double, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, rank int, score double, ids binary, decoded string")
 
 
 def decode(ids: Column, model: str) -> Column:
