@@ -4,37 +4,37 @@ A unit of text is a lattice: every substring that is a piece is an edge.  A
 forward Viterbi pass gives each position the best score from the start.  These
 scores are exact, so a backward A-star search from the end that uses them as
 its heuristic finds the segmentations in order of score without a detour.  No
-piece spans the start of a word, so a word is a unit: its alternatives are
-found once per process, and those of the whole text follow from the words
-whose second choice costs least.
+piece spans the start of a word or the change between letters and other
+characters, so what lies between is a unit: its alternatives are found once per
+process, and those of the whole text follow from the units whose second choice
+costs least.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
 from bisect import insort
 from collections.abc import Iterator
 from math import inf
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"         # stands for a blank in pieces
 STEPS = 1 << 20       # scores are multiples of 1/STEPS, so that sums are exact and ties are ties
-MOST_WORDS = 100_000
+MOST_UNITS = 100_000
 OUT_BYTES = 8 << 20
 
 
 class PieceModel(dict):
     """Pieces with log-probabilities.
 
-    As a dictionary it holds the words met first: the best segmentation's score
+    As a dictionary it holds the units met first: the best segmentation's score
     and ids (unsigned 32-bit), what the second choice costs, and the other choices.
-    Words beyond ``MOST_WORDS`` are segmented anew each time."""
+    Units beyond ``MOST_UNITS`` are segmented anew each time."""
 
     def __init__(self, path: str, n: int):
         super().__init__()
@@ -47,77 +47,83 @@ class PieceModel(dict):
             scores = -np.log(rank) - np.log((1 / rank).sum())
         scores = np.round(scores * STEPS) / STEPS
         self.n = n
-        self.pieces = {model.id_to_piece(i): (float(s), i) for i, s in zip(ids, scores)}
-        self.tree: dict = {}     # a level per character; "" holds the piece that ends there
-        for piece, entry in self.pieces.items():
-            node = self.tree
-            for c in piece.replace(SPACE, " "):
-                node = node.setdefault(c, {})
-            node[""] = entry
+        self.pieces = {model.id_to_piece(i).replace(SPACE, " "): (float(s), i) for i, s in zip(ids, scores)}
+        # A level per character: what may follow, and score and id of the piece that ends there.
+        self.tree: dict[str, tuple] = {}
+        for piece, (score, i) in sorted(self.pieces.items()):
+            level = self.tree
+            for c in piece[:-1]:
+                level = level.setdefault(c, ({}, None, b""))[0]
+            level[piece[-1]] = {}, score, i.to_bytes(4, "little")
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = float(scores.min()) - 2
         texts = [b""] * model.vocab_size()
         for piece, (_, i) in self.pieces.items():
-            texts[i] = piece.replace(SPACE, " ").encode()
+            texts[i] = piece.encode()
         for b, i in enumerate(self.bytes):
             texts[i] = bytes([b])
         self.sizes = np.array([len(t) for t in texts])
         self.places = np.cumsum(self.sizes) - self.sizes
         self.letters = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
-            raise ValueError("a piece spans the start of a word; words can't be told apart")
+        if not all(map(UNIT.fullmatch, self.pieces)):
+            raise ValueError("a piece spans several units; they can't be told apart")
 
     def segmentations(self, unit: str) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of ``unit``: score and ids (unsigned 32-bit)."""
         size, tree = len(unit), self.tree
         best = [0.0] + [-inf] * size
-        edges: list[list] = [[] for _ in best]
+        edges: list[list] = [[] for _ in best]     # by their end: best score through the edge, start, ids
         for i in range(size):
-            here, node = best[i], tree
-            if unit[i] not in tree or "" not in tree[unit[i]]:  # no piece of its own: spell it in bytes
+            here, level = best[i], tree
+            if unit[i] not in tree or tree[unit[i]][1] is None:  # no piece of its own: spell it in bytes
                 raw = unit[i].encode("utf-8", "replace")
-                score = self.byte_score * len(raw)
-                edges[i + 1].append((i, score, [self.bytes[b] for b in raw]))
-                best[i + 1] = max(best[i + 1], here + score)
-            for j in range(i, size):
-                node = node.get(unit[j])
+                score = here + self.byte_score * len(raw)
+                edges[i + 1].append((score, i, b"".join(self.bytes[b].to_bytes(4, "little") for b in raw)))
+                best[i + 1] = max(best[i + 1], score)
+            for end in range(i + 1, size + 1):
+                node = level.get(unit[end - 1])
                 if node is None:
                     break
-                if entry := node.get(""):
-                    score, piece = entry
-                    edges[j + 1].append((i, score, piece))
-                    if here + score > best[j + 1]:
-                        best[j + 1] = here + score
-        # Every hypothesis stands for a result of just its cost, so no more than the
-        # wanted number is kept.  Of equal costs the one nearest the start goes
-        # first, so that ties lead straight to results.
-        found, wanted, order = [], self.n, 0
-        open_ = [(-best[size], size, 0, 0.0, None)]
-        while open_ and wanted:
-            _, at, _, behind, tail = open_.pop(0)
-            if not at:
-                ids = array("I")
-                while tail:
-                    piece, tail = tail
-                    ids.append(piece) if isinstance(piece, int) else ids.extend(piece)
-                found.append((behind, ids.tobytes()))
-                wanted -= 1
-                continue
-            for start, score, piece in edges[at]:
-                order += 1
-                score += behind
-                cost = -score - best[start]
-                if len(open_) < wanted:
-                    insort(open_, (cost, start, order, score, (piece, tail)))
-                elif cost < open_[-1][0]:
-                    insort(open_, (cost, start, order, score, (piece, tail)))
-                    del open_[-1]
+                level, score, piece = node
+                if score is not None:
+                    score += here
+                    edges[end].append((score, i, piece))
+                    if score > best[end]:
+                        best[end] = score
+        # A hypothesis is what the ids behind a position cost over the best whole.
+        # The forward scores are exact, so one way on from it costs nothing more:
+        # it is followed to the start at once, and the others wait.  Each of them
+        # stands for a result of just its cost, so no more than wanted are kept.
+        found, order = [], 0
+        open_ = [(0.0, 0, size, None)]
+        while open_ and len(found) < self.n:
+            lost, _, at, tail = open_.pop(0)
+            wanted = self.n - len(found) - 1
+            while at:
+                most, way = best[at], None
+                for edge in edges[at]:
+                    score, start, piece = edge
+                    if way is None and score == most:
+                        way = edge
+                    elif wanted:
+                        cost = lost + most - score
+                        if len(open_) < wanted or cost < open_[-1][0]:
+                            order += 1
+                            insort(open_, (cost, order, start, (piece, tail)))
+                            del open_[wanted:]
+                _, at, piece = way
+                tail = piece, tail
+            ids = []
+            while tail:
+                piece, tail = tail
+                ids.append(piece)
+            found.append((best[size] - lost, b"".join(ids)))
         return found
 
     def __missing__(self, unit: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
         (score, ids), *others = self.segmentations(unit)
         choices = (score, ids, score - others[0][0] if others else inf, tuple(others))
-        if len(self) < MOST_WORDS:
+        if len(self) < MOST_UNITS:
             self[unit] = choices
         return choices
 
@@ -130,7 +136,7 @@ class PieceModel(dict):
         whole, few, cost = sum(scores), self.n - 1, np.array(cost)
         near = np.sort(np.argpartition(cost, few)[:few]) if len(cost) > few else np.arange(len(cost))
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for k in near:  # no other word changes in the n best
+        for k in near:  # no other unit changes in the n best
             score, _, _, others = units[k]
             ways = sorted([*ways, *((lost + score - less, (*changed, (k, other)))
                                     for lost, changed in ways for other, (less, _) in enumerate(others))])[:self.n]
@@ -151,8 +157,8 @@ class PieceModel(dict):
         return self.letters[letters + np.arange(len(letters))].tobytes()[1:].decode("utf-8", "replace")
 
 
-# A word with the blanks before it.
-UNIT = re.compile(" +[^ ]*")
+# Letters, or other characters, with the blanks before them.
+UNIT = regex.compile(r" *(?:\p{L}+|[^\p{L} ]+)| +")
 _LOADED: dict[tuple[str, int], PieceModel] = {}
 
 

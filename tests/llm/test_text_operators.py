@@ -195,11 +195,10 @@ def all_ways(model: segmentation.PieceModel, unit: str) -> list[float]:
     return sorted(out, reverse=True)
 
 
-@pytest.mark.parametrize("text", ["the cat", "a  bb c", "aaaa", "½ x", "hello"])
+@pytest.mark.parametrize("text", ["the cat", "a  bb c", "aaaa", "½ x", "hello", "is,so", "m².\n"])
 def test_best_segmentations_are_the_best_of_all(text):
     model = segmentation.PieceModel(PIECES, 6)
-    # The reference walks the pieces as the model file writes them.
-    want = all_ways(model, segmentation.SPACE + text.replace(" ", segmentation.SPACE))[:6]
+    want = all_ways(model, " " + text)[:6]
     assert np.allclose([score for score, _ in model.best_of_text(text)], want)
 
 
