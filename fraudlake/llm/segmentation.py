@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import insort
 from collections.abc import Iterator
 from math import inf
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"         # stands for a blank in pieces
 STEPS = 1 << 20       # scores are multiples of 1/STEPS, so that sums are exact and ties are ties
-MOST_UNITS = 100_000
+MOST_UNITS = 400_000
+LONG_UNIT = 64
 OUT_BYTES = 8 << 20
 
 
@@ -33,8 +35,8 @@ class PieceModel(dict):
     """Pieces with log-probabilities.
 
     As a dictionary it holds the units met first: the best segmentation's score
-    and ids (unsigned 32-bit), what the second choice costs, and the other choices.
-    Units beyond ``MOST_UNITS`` are segmented anew each time."""
+    and ids (unsigned 32-bit), and what the second choice costs.
+    Long units and those beyond ``MOST_UNITS`` are segmented anew each time."""
 
     def __init__(self, path: str, n: int):
         super().__init__()
@@ -120,10 +122,10 @@ class PieceModel(dict):
             found.append((best[size] - lost, b"".join(ids)))
         return found
 
-    def __missing__(self, unit: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
+    def __missing__(self, unit: str) -> tuple[float, bytes, float]:
         (score, ids), *others = self.segmentations(unit)
-        choices = (score, ids, score - others[0][0] if others else inf, tuple(others))
-        if len(self) < MOST_UNITS:
+        choices = score, ids, score - others[0][0] if others else inf
+        if len(self) < MOST_UNITS and len(unit) < LONG_UNIT:
             self[unit] = choices
         return choices
 
@@ -131,20 +133,20 @@ class PieceModel(dict):
         """The ``n`` best segmentations of a whole text."""
         if not text:
             return [(0.0, b"")]
-        units = list(map(self.__getitem__, UNIT.findall(" " + text)))
-        scores, ids, cost, _ = zip(*units)
+        units = UNIT.findall(" " + text)
+        scores, ids, cost = zip(*map(self.__getitem__, units))
         whole, few, cost = sum(scores), self.n - 1, np.array(cost)
         near = np.sort(np.argpartition(cost, few)[:few]) if len(cost) > few else np.arange(len(cost))
-        ways: list[tuple[float, tuple]] = [(0.0, ())]
+        ways: list[tuple[float, dict]] = [(0.0, {})]
         for k in near:  # no other unit changes in the n best
-            score, _, _, others = units[k]
-            ways = sorted([*ways, *((lost + score - less, (*changed, (k, other)))
-                                    for lost, changed in ways for other, (less, _) in enumerate(others))])[:self.n]
+            (score, _), *others = self.segmentations(units[k])
+            ways = sorted([*ways, *((lost + score - less, {**changed, k: other})
+                                    for lost, changed in ways for less, other in others)], key=itemgetter(0))[:self.n]
         out = []
         for lost, changed in ways:
             parts = list(ids) if changed else ids
-            for k, other in changed:
-                parts[k] = units[k][3][other][1]
+            for k, other in changed.items():
+                parts[k] = other
             out.append((whole - lost, b"".join(parts)))
         return out
 
