@@ -85,3 +85,19 @@ def breach_runs(stats: DataFrame, name: str, op: str, threshold: float, periods:
     start = F.timestamp_micros(F.col("period") * seconds * 1_000_000)
     return runs.select(F.lit(name).alias("alarm_name"), start.alias("period_start"),
                        F.timestamp_micros((F.col("period") + 1) * seconds * 1_000_000).alias("period_end"), "value")
+
+
+def state_changes(fired: DataFrame, periods: int, seconds: int, newest: dt.datetime | None) -> DataFrame:
+    """An ALARM row where one alarm starts to fire and an OK row for the first
+    period after, unless it still fires in the period that holds ``newest``.
+    ``fired`` has the rows of ``breach_runs``."""
+    number = F.row_number().over(Window.orderBy("period_start"))
+    run = F.unix_seconds("period_start") - number * seconds
+    runs = fired.withColumn("_run", run).groupBy("alarm_name", "_run").agg(
+        F.min(F.struct("period_start", "period_end", "value")).alias("first"), F.max("period_end").alias("last_end"))
+    start = F.timestamp_seconds(F.unix_seconds("first.period_start") - (periods - 1) * seconds).alias("run_start")
+    on = runs.select("alarm_name", F.lit("ALARM").alias("state"), F.col("first.period_end").alias("event_ts"), start, "first.value")
+    off = runs.where(F.col("last_end") <= F.lit(newest).cast("timestamp")).select(
+        "alarm_name", F.lit("OK").alias("state"), F.timestamp_seconds(F.unix_seconds("last_end") + seconds).alias("event_ts"),
+        start, F.lit(None).cast("double").alias("value"))
+    return on.unionByName(off)

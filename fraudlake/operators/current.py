@@ -10,7 +10,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRANSACTION_COLUMNS = [
@@ -74,6 +74,16 @@ def current_merchants(feed: DataFrame) -> DataFrame:
                       "version_count")
 
 
+def merchant_history(feed: DataFrame) -> DataFrame:
+    """Every version of each merchant with the time it was valid: up to, but not
+    including, the start of the next one."""
+    ends = F.lead("updated_at").over(Window.partitionBy("merchant_id").orderBy("updated_at"))
+    versions = feed.where(F.col("merchant_id").isNotNull()).dropDuplicates(["merchant_id", "updated_at"])
+    return (versions.withColumn("valid_to", ends)
+            .select(*MERCHANT_COLUMNS[:-1], F.col("updated_at").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
+
+
 def latest_analyses(analyses: DataFrame, require_score: bool = False) -> DataFrame:
     """Latest model analysis of each transaction (latest ``analysis_timestamp``,
     ties to the greatest ``analysis_id``).  With ``require_score`` only

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.operators import alerts
+from fraudlake.session import run_dir
 from fraudlake.sources.tables import read_table
 
 # Alarms: name, statistic per period, comparison, threshold, periods in a row, period seconds.
@@ -48,6 +49,23 @@ def threshold_alarms(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def threshold_alarm_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """When each alarm went on and when it recovered, also written to ``out`` as
+    JSON events.  An alarm that fires in its table's last period is still on."""
+    last = {name: read_table(spark, root, name).agg(F.max("ts")).first()[0] for name in ("app_logs", "model_metrics")}
+    changes = None
+    for name, _, _, _, periods, seconds in ALARMS:
+        fired = threshold_alarms(spark, root).where(F.col("alarm_name") == name)
+        newest = last["app_logs" if name == "high_risk_alerts" else "model_metrics"]
+        found = alerts.state_changes(fired, periods, seconds, newest)
+        changes = found if changes is None else changes.unionByName(found)
+    out = out or run_dir(spark, "threshold_alarm_state")
+    changes.write.mode("overwrite").parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    changes.select(F.lit("ALARM_STATE_CHANGED").alias("event_type"), "*").write.mode("overwrite").json(f"{out}/events")
+    return changes
+
+
 THRESHOLD_ALARMS_SQL = """
 WITH stats AS (
   SELECT 'high_risk_alerts' AS alarm_name, 300 AS secs, 5 AS runs, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS p,
@@ -68,3 +86,18 @@ SELECT alarm_name, make_timestamptz(p * secs * 1000000) AS period_start,
        make_timestamptz((p + 1) * secs * 1000000) AS period_end, value
 FROM r WHERE len >= runs
 """
+
+THRESHOLD_ALARM_STATE_SQL = "WITH fired AS (" + THRESHOLD_ALARMS_SQL + """),
+f AS (SELECT *, period_end - period_start AS len,
+        CASE alarm_name WHEN 'high_risk_alerts' THEN 4 WHEN 'drift' THEN 0 ELSE 1 END AS before,
+        CASE alarm_name WHEN 'high_risk_alerts' THEN (SELECT max(ts) FROM app_logs)
+          ELSE (SELECT max(ts) FROM model_metrics) END AS newest FROM fired),
+e AS (SELECT * FROM f WHERE NOT EXISTS (
+        SELECT 1 FROM fired p WHERE p.alarm_name = f.alarm_name AND p.period_end = f.period_start)),
+o AS (SELECT * FROM f WHERE newest >= period_end AND NOT EXISTS (
+        SELECT 1 FROM fired p WHERE p.alarm_name = f.alarm_name AND p.period_start = f.period_end))
+SELECT alarm_name, 'ALARM' AS state, period_end AS event_ts, period_start - before * len AS run_start, value FROM e
+UNION ALL SELECT alarm_name, 'OK', period_end + len,
+  (SELECT max(e.period_start - e.before * e.len) FROM e WHERE e.alarm_name = o.alarm_name AND e.period_start <= o.period_start),
+  NULL FROM o
+"""

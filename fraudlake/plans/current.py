@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.operators import joins
 from fraudlake.operators.current import (MERCHANT_COLUMNS, TRANSACTION_COLUMNS,
-                                         current_merchants, current_transactions)
+                                         current_merchants, current_transactions, merchant_history)
 from fraudlake.session import run_dir
 from fraudlake.sources import sinks
 from fraudlake.sources.tables import read_table
@@ -82,6 +82,23 @@ def merchant_dimension_upsert(spark: SparkSession, root: str, out: str | None =
     return merge_merchants(spark, f"{out}/merchants", read_table(spark, root, "merchant_feed"))
 
 
+def merchant_scd2(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the merchant change feed into a stored history of all versions.  A
+    version delivered late takes its place between its neighbours."""
+    out = out or run_dir(spark, "merchant_scd2")
+    feed = read_table(spark, root, "merchant_feed").select(*MERCHANT_COLUMNS).withColumnRenamed("updated_at", "valid_from")
+    return merge_versioned(spark, f"{out}/merchant_history", feed,
+                           lambda rows: merchant_history(rows.withColumnRenamed("valid_from", "updated_at")))
+
+
+MERCHANT_SCD2_SQL = """
+SELECT merchant_id, merchant_name, category, location, risk_level, registration_date, updated_at AS valid_from,
+  lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM merchant_feed WHERE merchant_id IS NOT NULL)
+WINDOW w AS (PARTITION BY merchant_id ORDER BY updated_at)
+"""
+
+
 def join_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Every transaction with its merchant's current record."""
     tx = read_table(spark, root, "card_txns").select("transaction_id", "ingest_ts", "merchant_id")
