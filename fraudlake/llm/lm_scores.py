@@ -5,8 +5,12 @@ all documents: one from those marked as target, one from all.  The background
 counts are scaled to the target's token total, so that both models are smoothed
 alike.  A document's score is its mean loss per token under the target model
 minus that under the background model: the lower, the more it is like the
-target.  Bigram counts live in a fixed number of hashed slots, so memory does
-not grow with the corpus, while every token of every document is counted.
+target.
+
+The count of every token pair is exact and stands in a table that grows with
+the corpus.  Most tokens belong to few pairs, so the losses of the most
+frequent ones are sent to the executors; the other pairs of each document are
+joined to the table.
 """
 
 from __future__ import annotations
@@ -16,111 +20,184 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.llm.packing import token_ids
+from fraudlake.session import run_dir
 
-SLOTS = 1 << 22
 WORDS = 1 << 16          # room for the vocabulary; the last id marks a text's start
 START = WORDS - 1
 PRIOR = 50.0             # weight of the shorter context
+STEPS = 1 << 24          # losses are multiples of 1/STEPS, so that sums don't depend on their order
+COMMON_PAIRS = 1 << 21   # pairs whose losses every executor holds
 CHUNK_TOKENS = 1 << 20
-
-
-def _chunks(texts: pd.Series, ranks: str) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, lengths, tokens and previous tokens of runs of whole texts."""
-    held, size, first = [], 0, 0
-    for row, text in enumerate(texts):
-        held.append(np.array(token_ids(text, ranks), dtype=np.int64))
-        size += len(held[-1])
-        if size >= CHUNK_TOKENS or row == len(texts) - 1:
-            lengths = np.array([len(x) for x in held])
-            token = np.concatenate(held)
-            before = np.append(START, token[:-1])[:len(token)]
-            starts = np.cumsum(lengths) - lengths
-            before[starts[lengths > 0]] = START
-            yield first, lengths, token, before
-            held, size, first = [], 0, row + 1
-
-
-def _slot(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    mixed = (before * WORDS + token).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(42)).astype(np.int64)
+COUNTED_TOKENS = 1 << 23
+
+
+def with_ids(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with their token ids (``ids``, little-endian unsigned 16-bit)
+    in place of ``text``; as they are if they have ids already."""
+    if "ids" in docs.columns:
+        return docs
+
+    @F.pandas_udf("binary")
+    def ids(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.array(token_ids(t, ranks), dtype="<u2").tobytes() for t in texts], dtype=object)
+
+    return docs.withColumn("ids", ids("text")).drop("text")
+
+
+def _chunks(column: pd.Series, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, lengths and token pairs (previous token, token) of runs of whole texts."""
+    lengths = np.array([len(x) // 2 for x in column], dtype=np.int64)
+    first = 0
+    while first < len(lengths):
+        size = np.cumsum(lengths[first:])
+        end = first + max(1, int(np.searchsorted(size, most, side="right")))
+        part = lengths[first:end]
+        token = np.frombuffer(b"".join(column.iloc[first:end]), dtype="<u2").astype(np.uint32)
+        before = np.append(np.uint32(START), token[:-1])[:len(token)]
+        before[(np.cumsum(part) - part)[part > 0]] = START
+        yield first, part, before * np.uint32(WORDS) + token
+        first = end
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs with their counts in all texts and in the target, summed over many texts at a time."""
+    held: list[list[np.ndarray]] = [[], []]
+
+    def counted() -> pd.DataFrame:
+        pair, n = np.unique(np.concatenate(held[0]), return_counts=True)
+        marked, n_marked = np.unique(np.concatenate(held[1]), return_counts=True)
+        n_target = np.zeros(len(pair), dtype=np.int64)
+        n_target[np.searchsorted(pair, marked)] = n_marked
+        return pd.DataFrame({"pair": pair.astype(np.int64), "n": n, "n_target": n_target})
+
+    for batch in batches:
+        target = batch["in_target"].to_numpy(dtype=bool)
+        for first, lengths, pair in _chunks(batch["ids"], CHUNK_TOKENS):
+            held[0].append(pair)
+            held[1].append(pair[np.repeat(target[first:first + len(lengths)], lengths)])
+            if sum(map(len, held[0])) >= COUNTED_TOKENS:
+                yield counted()
+                held = [[], []]
+    if held[0]:
+        yield counted()
 
 
 @dataclass
-class BigramModel:
-    """Counts of bigram slots, of tokens and of contexts."""
+class Smoothing:
+    """What both models (target, background) know of single tokens, as arrays
+    with a row for each."""
 
-    pair: np.ndarray
-    token: np.ndarray
-    context: np.ndarray
+    scale: np.ndarray    # of pair counts
+    alone: np.ndarray    # a token's own share
+    context: np.ndarray  # how often it stands before another
 
-    @classmethod
-    def scaled(cls, counts: np.ndarray, scale: float) -> BigramModel:
-        counts = (counts * scale).astype(np.float32)
-        return cls(counts[:SLOTS], counts[SLOTS:SLOTS + WORDS], counts[SLOTS + WORDS:])
-
-    def loss(self, before: np.ndarray, token: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    def losses(self, pair: np.ndarray, n_target: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Nats per token: the pair's share in its context, smoothed by the token's own share."""
-        alone = (self.token[token] + 1 / WORDS) / (self.token.sum(dtype=np.float64) + 1)
-        seen = self.context[before]
-        return -np.log((np.minimum(self.pair[slot], seen) + PRIOR * alone) / (seen + PRIOR))
+        counts = np.stack([n_target, n]) * self.scale[:, None]
+        share = (counts + PRIOR * self.alone[:, pair % WORDS]) / (self.context[:, pair // WORDS] + PRIOR)
+        return np.round(-np.log(share) * STEPS) / STEPS
 
 
-def _count(ranks: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, SLOTS + 2 * WORDS), dtype=np.int32)
-        for batch in batches:
-            marked = batch["in_target"].to_numpy(dtype=bool)
-            for first, lengths, token, before in _chunks(batch["text"], ranks):
-                target = np.repeat(marked[first:first + len(lengths)], lengths)
-                for places in (_slot(before, token), SLOTS + token, SLOTS + WORDS + before):
-                    np.add.at(counts[0], places, 1)
-                    np.add.at(counts[1], places[target], 1)
-        place = np.flatnonzero(counts[0])
-        for at in range(0, len(place), 1 << 18):
-            part = place[at:at + (1 << 18)]
-            yield pd.DataFrame({"place": part, "n": counts[0][part], "n_target": counts[1][part]})
-    return run
-
-
-def train(docs: DataFrame, ranks: str) -> tuple[BigramModel, BigramModel] | None:
-    """Target and background model of ``docs`` (``text``, ``in_target``), over
-    every row.  None if the target has no token."""
-    rows = (docs.select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-            .mapInPandas(_count(ranks), "place int, n long, n_target long")
-            .groupBy("place").agg(F.sum("n").cast("double").alias("n"), F.sum("n_target").cast("double").alias("n_target"))
-            .toPandas())
-    counts = np.zeros((2, SLOTS + 2 * WORDS))
-    counts[0, rows["place"]], counts[1, rows["place"]] = rows["n"], rows["n_target"]
-    total, target = counts[:, SLOTS:SLOTS + WORDS].sum(axis=1)
-    return (BigramModel.scaled(counts[1], 1), BigramModel.scaled(counts[0], target / total)) if target else None
-
-
-def cross_entropy_difference(docs: DataFrame, models: tuple[BigramModel, BigramModel] | None, ranks: str) -> DataFrame:
+@dataclass
+class BigramModels:
+    """Both models: the exact counts of the less frequent pairs (``pair``,
+    ``n``, ``n_target``), and the losses of the frequent ones, sorted by pair."""
+
+    rare: DataFrame
+    smoothing: Smoothing
+    common: np.ndarray
+    common_losses: np.ndarray
+
+
+def train(docs: DataFrame, ranks: str) -> BigramModels | None:
+    """Target and background model of ``docs`` (``text`` or ``ids``,
+    ``in_target``), over every row.  None if the target has no token."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "bigrams")
+    (with_ids(docs, ranks).select("ids", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+     .mapInPandas(_count, "pair long, n long, n_target long")
+     .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).write.parquet(folder))
+    counts = spark.read.parquet(folder)
+
+    def single(token: Column) -> np.ndarray:
+        rows = counts.groupBy(token.cast("int").alias("token")).agg(F.sum("n_target").alias("n_target"), F.sum("n").alias("n")).toPandas()
+        out = np.zeros((2, WORDS))
+        out[:, rows["token"]] = rows["n_target"], rows["n"]
+        return out
+
+    token = single(F.col("pair") % WORDS)
+    total = token.sum(axis=1)
+    if not total[0]:
+        return None
+    scale = total[0] / total
+    smoothing = Smoothing(scale, (token * scale[:, None] + 1 / WORDS) / (total[0] + 1),
+                          single(F.shiftright("pair", 16)) * scale[:, None])
+    # Whole levels of frequency, from the top, as long as there is room.
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    room = levels["level"][levels["count"].cumsum() <= COMMON_PAIRS]
+    least = int(room.min()) if len(room) else int(levels["level"].max()) + 1
+    common = counts.where(level >= least).toPandas().sort_values("pair")
+    pair = common["pair"].to_numpy(dtype=np.int64)
+    return BigramModels(counts.where(level < least), smoothing, pair.astype(np.uint32),
+                        smoothing.losses(pair, common["n_target"].to_numpy(), common["n"].to_numpy()))
+
+
+def cross_entropy_difference(docs: DataFrame, models: BigramModels | None, ranks: str) -> DataFrame:
     """``doc_id``, ``tokens``, ``target_loss``, ``background_loss`` and
-    ``difference`` (nats per token) for every row of ``docs``.  Texts without a
-    token, and all texts when there are no models, have null losses."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``difference`` (nats per token) for every row of ``docs`` (``doc_id``,
+    ``text`` or ``ids``).  Texts without a token, and all texts when there are
+    no models, have null losses."""
+    ids = with_ids(docs, ranks).select("doc_id", "ids")
+    if models is None:
+        none = F.lit(None).cast("double")
+        return ids.select("doc_id", (F.octet_length("ids") / 2).cast("long").alias("tokens"), none.alias("target_loss"),
+                          none.alias("background_loss"), none.alias("difference"))
+    context = docs.sparkSession.sparkContext
+    known, shared = context.broadcast((models.common, models.common_losses)), context.broadcast(models.smoothing)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row per text with the sums over its frequent pairs, and one for each other pair.
+
+        The former have a negative number as their pair, which none is joined to."""
+        common, losses = known.value
+        row = TaskContext.get().partitionId() << 36
+        for batch in batches:
+            for first, lengths, pair in _chunks(batch["ids"], CHUNK_TOKENS):
+                rows = row + np.arange(len(lengths))
+                row += len(lengths)
+                at = np.searchsorted(common, pair)
+                at[at == len(common)] = 0
+                met = common[at] == pair if len(common) else np.zeros(len(pair), dtype=bool)
+                owner = np.repeat(np.arange(len(lengths)), lengths)
+                sums = [np.bincount(owner[met], weights=x[at[met]], minlength=len(lengths)) for x in losses]
+                yield pd.DataFrame({"row": rows, "pair": -1 - rows, "times": np.bincount(owner[met], minlength=len(lengths)),
+                                    "doc_id": batch["doc_id"].iloc[first:first + len(lengths)].astype("Int64").to_numpy(),
+                                    "target_loss": sums[0], "background_loss": sums[1]})
+                if not met.all():
+                    other, times = np.unique(owner[~met].astype(np.uint64) << np.uint64(32) | pair[~met], return_counts=True)
+                    yield pd.DataFrame({"row": rows[(other >> np.uint64(32)).astype(np.int64)], "pair": (other & np.uint64(0xFFFFFFFF)).astype(np.int64),
+                                        "times": times, "doc_id": pd.array([None] * len(other), dtype="Int64"), "target_loss": 0.0, "background_loss": 0.0})
+
+    def add_others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = np.zeros(len(batch), dtype=np.int64)
-            losses = np.full((2, len(batch)), np.nan)
-            for first, lengths, token, before in _chunks(batch["text"], ranks):
-                tokens[first:first + len(lengths)] = lengths
-                filled = np.flatnonzero(lengths)
-                if shared.value and len(filled):
-                    slot, starts = _slot(before, token), (np.cumsum(lengths) - lengths)[filled]
-                    for k, model in enumerate(shared.value):
-                        total = np.add.reduceat(model.loss(before, token, slot), starts, dtype=np.float64)
-                        losses[k, first + filled] = total / lengths[filled]
-            out = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "tokens": tokens})
-            for name, values in (("target_loss", losses[0]), ("background_loss", losses[1]), ("difference", losses[0] - losses[1])):
-                out[name] = pd.Series(values, index=out.index).astype(object).where(~np.isnan(values), None)
-            yield out
-
-    return docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, tokens long, target_loss double, background_loss double, difference double")
+            other = np.flatnonzero(batch["pair"] >= 0)
+            part = batch.iloc[other]
+            found = shared.value.losses(part["pair"].to_numpy(), part["n_target"].to_numpy(), part["n"].to_numpy()) * part["times"].to_numpy()
+            for name, values in zip(("target_loss", "background_loss"), found):
+                sums = batch[name].to_numpy(copy=True)
+                sums[other] = values
+                batch[name] = sums
+            yield batch[["row", "times", "doc_id", "target_loss", "background_loss"]]
+
+    columns = "times long, doc_id long, target_loss double, background_loss double"
+    sums = (ids.mapInPandas(look_up, f"row long, pair long, {columns}").join(models.rare, "pair", "left").fillna(0, ["n", "n_target"])
+            .mapInPandas(add_others, f"row long, {columns}")
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("times").alias("tokens"),
+                                *[F.sum(c).alias(c) for c in ("target_loss", "background_loss")]))
+    mean = [F.when(F.col("tokens") > 0, F.col(c) / F.col("tokens")).alias(c) for c in ("target_loss", "background_loss")]
+    return sums.select("doc_id", "tokens", *mean).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

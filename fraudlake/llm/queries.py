@@ -92,10 +92,12 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def target_likeness(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Cross-entropy difference of every document between the documents
     labelled as good and all documents."""
-    docs, ranks = read_table(spark, root, "documents"), tokenizer_file(BYTE_RANKS, folder)
+    ranks, stored = tokenizer_file(BYTE_RANKS, folder), run_dir(spark, "token-ids")
+    lm_scores.with_ids(read_table(spark, root, "documents").select("doc_id", "text"), ranks).write.parquet(stored)
+    docs = spark.read.parquet(stored)
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
     # A merge join at every size: labels grow with the documents.
-    marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
+    marked = docs.join(good.hint("merge"), "doc_id", "left")
     models = lm_scores.train(marked, ranks)
     return lm_scores.cross_entropy_difference(docs, models, ranks)
 
