@@ -4,9 +4,9 @@ Every document becomes its token ids and an end id.  Whole windows are cut
 from long documents; the rest of each document is a piece that waits for
 company.  The documents are indexed in shards, one for every Arrow batch of a
 partition, so the text is never shuffled.  A shard's BM25 inverted index over
-token ids returns the unused neighbours of a seed document, which fill the
-seed's window greedily: first neighbours that fit as a whole, then one that is
-cut to close the gap.  Only the last window of a shard can stay open.
+token ids ranks the unused neighbours of a seed document, which fill the seed's
+window greedily: of the next best, first those that fit as a whole, then one that
+is cut to close the gap.  Documents without a common term come last.  Only the last window of a shard can stay open.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
-QUERY_TERMS = 16
-NEIGHBOURS = 12
+NEIGHBOURS = 12          # looked at together for those that fit as a whole
+WIDE = 16                # a term in more than this part of a shard has a matrix column
+SEEDS = 128              # scored at once
 _LOADED: dict[str, tiktoken.Encoding] = {}
 
 
@@ -46,30 +47,34 @@ class Bm25Shard:
     def __init__(self, documents: list[np.ndarray]):
         self.n = len(documents)
         counted = [np.unique(ids, return_counts=True) for ids in documents]
-        self.terms = [t for t, _ in counted]
         lengths = np.array([len(ids) for ids in documents], dtype=np.float32)
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        term = np.concatenate(self.terms)
-        doc = np.repeat(np.arange(self.n), [len(t) for t in self.terms])
+        term = np.concatenate([t for t, _ in counted])
+        doc = np.repeat(np.arange(self.n), [len(t) for t, _ in counted])
         tf = np.concatenate([c for _, c in counted]).astype(np.float32)
-        order = np.argsort(term, kind="stable")
-        term, self.doc = term[order], doc[order]
-        self.first = np.searchsorted(term, np.arange(int(term[-1]) + 2))
-        df = np.diff(self.first)
-        self.idf = np.log(1 + (self.n - df + 0.5) / (df + 0.5)).astype(np.float32)
-        self.idf[df < 2] = 0  # no other document has the term
-        self.weight = self.idf[term] * (tf * (K1 + 1) / (tf + norm[doc]))[order]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document for the seed's most telling terms."""
-        terms = self.terms[seed]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        out = np.zeros(self.n, dtype=np.float32)
-        for t in terms:
-            if self.idf[t] > 0:
-                a, b = self.first[t], self.first[t + 1]
-                out[self.doc[a:b]] += self.weight[a:b]
+        df = np.bincount(term)
+        idf = np.log(1 + (self.n - df + 0.5) / (df + 0.5)).astype(np.float32)
+        weight = idf[term] * (tf * (K1 + 1) / (tf + norm[doc]))
+        # Terms of many documents are columns of a matrix, the others have lists.
+        wide = np.flatnonzero(df > max(self.n // WIDE, 1))
+        column = np.full(len(df), -1)
+        column[wide] = np.arange(len(wide))
+        self.matrix = np.zeros((self.n, len(wide)), dtype=np.float32)
+        at = column[term] >= 0
+        self.matrix[doc[at], column[term[at]]] = weight[at]
+        at = ~at & (df[term] > 1)  # else no other document has the term
+        self.terms = np.split(term[at], np.searchsorted(doc[at], np.arange(1, self.n)))
+        order = np.argsort(term[at], kind="stable")
+        self.doc, self.weight = doc[at][order], weight[at][order]
+        self.first = np.searchsorted(term[at][order], np.arange(len(df) + 1))
+
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """BM25 of every document for all terms of each seed."""
+        out = (self.matrix[seeds] > 0).astype(np.float32) @ self.matrix.T
+        for row, seed in zip(out, seeds):
+            if len(terms := self.terms[seed]):
+                lists = [slice(self.first[t], self.first[t + 1]) for t in terms]
+                row += np.bincount(np.concatenate([self.doc[x] for x in lists]), np.concatenate([self.weight[x] for x in lists]), self.n)
         return out
 
 
@@ -103,23 +108,26 @@ def pack_shard(documents: list[np.ndarray], window: int) -> list[tuple[int, int,
             cut.pop()
         return cut[-1] if cut else next((k for k in spare if left[k]), None)
 
-    for seed in seeds:
+    scored: dict[int, np.ndarray] = {}
+    for turn, seed in enumerate(seeds):
         while left[seed]:
             filled = take(seed, min(left[seed], window), 0)
-            if filled < window:
-                score = index.scores(seed)
-                score[left == 0] = 0
+            if filled < window and seed not in scored:
+                ahead = seeds[turn:turn + 4 * SEEDS]
+                ahead = np.append(seed, ahead[(left[ahead] > 0) & (ahead != seed)][:SEEDS - 1])
+                scored = dict(zip(ahead.tolist(), index.scores(ahead)))
+            while filled < window:
+                score = np.where(left > 0, scored[seed], 0)
                 near = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if len(score) > NEIGHBOURS else np.arange(len(score))
                 near = [k for k in near[np.lexsort((near, -score[near]))] if score[k] > 0]
                 for k in near:
                     if left[k] <= window - filled:
                         filled = take(k, left[k], filled)
-                near = [k for k in near if left[k]]
-                while filled < window:
-                    k = near.pop(0) if near else any_unused()
-                    if k is None:
-                        break
-                    filled = take(k, min(left[k], window - filled), filled)
+                near = [k for k in near if left[k]] or ([] if near else [any_unused()])
+                if near == [None]:
+                    break
+                if near and filled < window:
+                    filled = take(near[0], min(left[near[0]], window - filled), filled)
             sequence += 1
     return pieces
 

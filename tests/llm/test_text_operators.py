@@ -61,6 +61,31 @@ def test_packing_puts_similar_documents_together():
     assert all(len(m) == 1 for m in mates.values())
 
 
+def test_neighbours_are_ranked_by_all_terms():
+    rng = np.random.default_rng(6)
+    docs = [rng.integers(0, 400, rng.integers(1, 120)) ** 2 // 400 for _ in range(90)]
+    mean = np.mean([len(d) for d in docs])
+    df = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=400)
+    idf = np.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
+
+    def bm25(seed: np.ndarray, doc: np.ndarray) -> float:
+        tf = np.bincount(doc, minlength=400)[np.unique(seed)]
+        return (idf[np.unique(seed)] * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(doc) / mean))).sum()
+
+    got = packing.Bm25Shard(docs).scores(np.arange(90))
+    want = np.array([[bm25(a, b) for b in docs] for a in docs])
+    apart = ~np.eye(90, dtype=bool)
+    assert np.allclose(got[apart], want[apart], rtol=1e-4, atol=1e-4)
+
+
+def test_windows_of_short_documents_stay_with_one_topic():
+    docs = [np.array([k % 3 * 100 + 1, k % 3 * 100 + 2, 1000 + k]) for k in range(180)]
+    mates: dict[int, set[int]] = {}
+    for doc, _, _, sequence, _ in packing.pack_shard(docs, window=90):
+        mates.setdefault(sequence, set()).add(doc % 3)
+    assert len(mates) == 6 and all(len(m) == 1 for m in mates.values())
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
