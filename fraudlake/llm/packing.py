@@ -2,11 +2,12 @@
 
 Every document becomes its token ids and an end id.  Whole windows are cut
 from long documents; the rest of each document is a piece that waits for
-company.  The documents are indexed in shards, one for every Arrow batch of a
-partition, so the text is never shuffled.  A shard's BM25 inverted index over
-token ids ranks the unused neighbours of a seed document, which fill the seed's
-window greedily: of the next best, first those that fit as a whole, then one that
-is cut to close the gap.  Documents without a common term come last.  Only the last window of a shard can stay open.
+company.  The documents are ordered so that those with similar terms are close,
+and cut into shards of bounded size.  A shard's BM25 inverted index over token
+ids ranks the unused neighbours of a seed document, which fill the seed's window
+greedily: of the next best, first those that fit as a whole, then one that is
+cut to close the gap.  Documents without a common term come last.  Only the last
+window of a shard can stay open.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fraudlake.session import run_dir
 
 # The published split pattern of the byte-level vocabulary, in its faster form
 # without needless backtracking.
@@ -28,6 +32,11 @@ K1, B = 1.2, 0.75
 NEIGHBOURS = 12          # looked at together for those that fit as a whole
 WIDE = 16                # a term in more than this part of a shard has a matrix column
 SEEDS = 128              # scored at once
+SHARD_ROWS = 4096
+SAMPLE = 2048            # documents, at least, from which the order of topics is learned
+LEVELS = 6
+FEATURES = 8191
+HEAD = 4096
 _LOADED: dict[str, tiktoken.Encoding] = {}
 
 
@@ -132,6 +141,55 @@ def pack_shard(documents: list[np.ndarray], window: int) -> list[tuple[int, int,
     return pieces
 
 
+def _vectors(documents: list[np.ndarray]) -> np.ndarray:
+    """Damped counts of hashed token ids, a row for each document."""
+    lengths = [len(ids) for ids in documents]
+    place = np.repeat(np.arange(len(documents)), lengths) * FEATURES + np.concatenate(documents).astype(np.int64) % FEATURES
+    return np.log(np.bincount(place, minlength=len(documents) * FEATURES).astype(np.float32) + 1).reshape(-1, FEATURES)
+
+
+class TopicTree:
+    """An order of documents in which similar ones are close.
+
+    Each node halves its part of a sample along the direction in which it
+    varies most; the last level's direction orders the documents of a leaf."""
+
+    def __init__(self, sample: list[np.ndarray]):
+        vectors = _vectors(sample)
+        self.idf = np.log((len(sample) + 1) / ((vectors > 0).sum(axis=0) + 1)).astype(np.float32)
+        vectors = self._scaled(vectors)
+        self.direction = np.zeros((2 ** (LEVELS + 1) - 1, FEATURES), dtype=np.float32)
+        self.middle = np.zeros(len(self.direction), dtype=np.float32)
+        parts = {0: np.arange(len(sample))}
+        for node in range(len(self.direction)):
+            rows = parts.pop(node)
+            if len(rows) > 1:
+                part = vectors[rows] - vectors[rows].mean(axis=0)
+                along = part[np.argmax((part ** 2).sum(axis=1))]
+                for _ in range(12):
+                    along = part.T @ (part @ along)
+                    along /= max(float(np.linalg.norm(along)), 1e-12)
+                self.direction[node] = along
+            at = vectors[rows] @ self.direction[node]
+            self.middle[node] = np.median(at) if len(rows) else 0
+            parts[2 * node + 1], parts[2 * node + 2] = rows[at <= self.middle[node]], rows[at > self.middle[node]]
+
+    def _scaled(self, vectors: np.ndarray) -> np.ndarray:
+        vectors = vectors * self.idf
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+    def places(self, documents: list[np.ndarray]) -> np.ndarray:
+        """The leaf of each document, with its place there as the fraction."""
+        out = []
+        for first in range(0, len(documents), 256):
+            at = self._scaled(_vectors(documents[first:first + 256])) @ self.direction.T
+            row, node = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
+            for _ in range(LEVELS):
+                node = 2 * node + 1 + (at[row, node] > self.middle[node])
+            out.append(node + np.clip(at[row, node], -0.999, 0.999) / 2)
+        return np.concatenate(out).astype(float) if out else np.zeros(0)
+
+
 def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Pack the texts of ``docs`` (``doc_id``, ``text``) into sequences of at
     most ``window`` token ids.
@@ -141,15 +199,41 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
     names its document, its place there and in its sequence, and holds its ids
     as little-endian unsigned 32-bit integers; repeated rows are packed once
     each.  Sequence ids are unique but not gapless."""
+    spark, folder, rows = docs.sparkSession, run_dir(docs.sparkSession, "packing-ids"), docs.count()
+    salt = F.xxhash64("doc_id", "text")
+    # Long documents are judged by their start.
+    sample = (docs.where(F.pmod(salt, F.lit(max(1, rows // SAMPLE))) == 0).select(salt.alias("salt"), F.substring("text", 1, 4 * HEAD).alias("text"))
+              .orderBy("salt").limit(2 * SAMPLE).toPandas())
+    tree = spark.sparkContext.broadcast(TopicTree([np.array([*token_ids(t, ranks), end_id])[:HEAD] for t in sample["text"]]) if len(sample) else None)
+
+    @F.pandas_udf("ids binary, place double")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        ids = [np.array([*token_ids(t, ranks), end_id], dtype="<u4") for t in texts]
+        place = tree.value.places([x[:HEAD] for x in ids]) if tree.value else 0.0
+        return pd.DataFrame({"ids": [x.tobytes() for x in ids], "place": place})
+
+    (docs.select("doc_id", salt.alias("salt"), encoded("text").alias("told")).select("doc_id", "salt", "told.ids", "told.place")
+     .write.option("compression", "zstd").parquet(folder))
+
+    def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Runs of about SHARD_ROWS rows, however the batches are cut."""
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            while size >= 1.5 * SHARD_ROWS:
+                rows = pd.concat(held, ignore_index=True)
+                yield rows[:SHARD_ROWS]
+                held, size = [rows[SHARD_ROWS:]], size - SHARD_ROWS
+        if size:
+            yield pd.concat(held, ignore_index=True)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            if not len(batch):
-                continue
-            ids = [np.array([*token_ids(t, ranks), end_id], dtype="<u4") for t in batch["text"]]
+        for shard in shards(batches):
+            ids = [np.frombuffer(x, dtype="<u4") for x in shard["ids"]]
             out = pd.DataFrame(pack_shard(ids, window), columns=["doc", "start", "length", "sequence_id", "offset"])
-            out["doc_id"] = batch["doc_id"].astype("Int64").to_numpy()[out["doc"]]
+            out["doc_id"] = shard["doc_id"].astype("Int64").to_numpy()[out["doc"]]
             out["doc_tokens"] = np.array([len(x) for x in ids])[out["doc"]]
             out["sequence_id"] += number
             number = int(out["sequence_id"].max()) + 1
@@ -158,4 +242,6 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
                 part["ids"] = [ids[d][s:s + n].tobytes() for d, s, n in zip(part["doc"], part["start"], part["length"])]
                 yield part[["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    # The salt spreads documents of one place, such as copies, over partitions.
+    placed = spark.read.parquet(folder).repartitionByRange(rows // SHARD_ROWS + 1, "place", "salt").sortWithinPartitions("place", "salt")
+    return placed.select("doc_id", "ids").mapInPandas(run, SCHEMA)

@@ -86,6 +86,16 @@ def test_windows_of_short_documents_stay_with_one_topic():
     assert len(mates) == 6 and all(len(m) == 1 for m in mates.values())
 
 
+def test_packing_finds_similar_documents_across_the_table(spark):
+    # Made-up texts of 12 topics, each of which is spread over all partitions.
+    rng = np.random.default_rng(7)
+    words = np.array(["".join(rng.choice(list("abcdefghiklmnoprstuvw"), 7)) for _ in range(12 * 40)]).reshape(12, 40)
+    docs = spark.createDataFrame([(k, " ".join(rng.choice(words[k % 12], 60))) for k in range(1200)], "doc_id long, text string").repartition(100)
+    rows = packing.pack(docs, RANKS, window=1024).toPandas()
+    topics = rows.groupby("sequence_id")["doc_id"].agg(lambda ids: len(set(ids % 12)))
+    assert (topics == 1).mean() > 0.7
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
