@@ -1,6 +1,7 @@
 """Search for secrets in text, with a random forest against false positives.
 
-Any long token with a digit, or a value given to a name, is a candidate.  A
+Any long token with a digit, or a value given to a name, is a candidate; after
+the name of a credential, so is every value of eight characters or more.  A
 random forest judges each by its length, the transitions between kinds of
 characters, how much of it dictionary words cover, the path of its document and
 the neighbouring words.  The forest is trained by Spark on labelled findings;
@@ -34,19 +35,28 @@ FINDING = "start long, length long, value string, before string, after string, p
 PATH_SLOTS, WORD_SLOTS = 8, 32
 # Names that announce a credential, and the shape of an issued access key id.
 CREDENTIAL_NAMES = r"(?i)(password|passwd|secret|token|api_?key)\W*$"
+# Such a name, or one that begins so, with the sign that gives it a value.
+GIVEN = r"(?i)(?:password|passwd|secret|token|api[_-]?key)(?:[_-]\w+)?[\"']?\s*(?::=|=>|[:=])\s*"
+NAMED = re.compile(GIVEN + r"""(?:"([^"\n]{8,})"|'([^'\n]{8,})'|["']?([^\s"',;<>]{8,}))""")
 ACCESS_KEY = r"^AKIA[0-9A-Z]{16}$"
+GIVEN_BEFORE = re.compile(GIVEN + "[\"']?$")
 
 
 def candidates(text: str | None) -> list[tuple[int, int]]:
     """Start and end of every value that could be a secret."""
-    found = []
-    for token in TOKEN.finditer(text or ""):
+    text = text or ""
+    named = [m.span(m.lastindex) for m in NAMED.finditer(text)]
+    found, after = [], 0
+    for token in TOKEN.finditer(text):
         if not DIGIT.search(token[0]) and "=" not in token[0]:
             continue
         for value in VALUE.finditer(text, token.start(), token.end()):
             if DIGIT.search(value[0]) or text[value.start() - 1:value.start()] in ("=", ":", '"', "'"):
-                found.append(value.span())
-    return found
+                while after < len(named) and named[after][1] <= value.start():
+                    after += 1
+                if after == len(named) or value.end() <= named[after][0]:  # else it is part of a named value
+                    found.append(value.span())
+    return sorted(found + named)
 
 
 def _row(text: str, path: str | None, a: int, b: int) -> tuple:
@@ -69,11 +79,12 @@ def with_evident_labels(found: DataFrame) -> DataFrame:
     """Label findings whose nature is evident, for use where no reviewed labels
     exist: issued access keys and random values given to a credential's name
     are secrets (1); mail addresses, plain numbers and values without a digit
-    are not (0).  Others are left out."""
+    are not (0), unless they are given to such a name.  Others are left out."""
     value = F.col("value")
     named = F.col("before").rlike(CREDENTIAL_NAMES)
     secret = value.rlike(ACCESS_KEY) | (named & value.rlike("^[0-9A-Za-z+/_-]{16,}=*$") & value.rlike("[0-9]"))
-    plain = value.contains("@") | value.rlike("^[0-9 .+/_-]+$") | ~value.rlike("[0-9]")
+    given = named | F.col("before").rlike(GIVEN_BEFORE.pattern)
+    plain = ~given & (value.contains("@") | value.rlike("^[0-9 .+/_-]+$") | ~value.rlike("[0-9]"))
     return found.withColumn("label", F.when(secret, 1).when(plain, 0)).where(F.col("label").isNotNull())
 
 
@@ -106,9 +117,11 @@ class Forest:
     right: np.ndarray
     share: np.ndarray
     dictionary: frozenset[str]
+    knows_plain: bool    # whether it has learned from credentials' values without a digit
 
     def probability(self, found: pd.DataFrame) -> np.ndarray:
-        """Mean share of secrets over the trees."""
+        """Mean share of secrets over the trees.  Values of a kind that the
+        forest has not learned from are not ruled out: theirs is 1."""
         rows = features(found, self.dictionary)
         total = np.zeros(len(rows))
         for root in self.roots:
@@ -117,7 +130,10 @@ class Forest:
                 at = node[inner]
                 node[inner] = np.where(rows[inner, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
             total += self.share[node]
-        return total / max(len(self.roots), 1)
+        total /= max(len(self.roots), 1)
+        if not self.knows_plain:
+            total[[not DIGIT.search(v) and bool(GIVEN_BEFORE.search(b)) for v, b in zip(found["value"], found["before"])]] = 1
+        return total
 
 
 def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int = 20_000) -> Forest | None:
@@ -129,7 +145,8 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int =
     when there are no labelled findings."""
     spark, scale = labelled.sparkSession, 1_000_000
     labelled = labelled.select("value", "before", "after", "path", "label").checkpoint()
-    n = labelled.count()
+    plain = F.col("before").rlike(GIVEN_BEFORE.pattern) & ~F.col("value").rlike("[0-9]")
+    n, n_plain = labelled.select(F.count("*"), F.count_if(plain)).first()
     if not n:
         return None
     part = F.pmod(F.xxhash64("value", "before", "after"), F.lit(scale)) < min(scale, -(-most_rows * scale // n))
@@ -154,7 +171,7 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int =
     stats = np.stack(nodes["impurityStats"]).astype(float)
     share = stats[:, 1] / stats.sum(axis=1) if stats.shape[1] > 1 else np.zeros(len(nodes))
     return Forest(roots, nodes["featureIndex"].to_numpy(), nodes["threshold"].fillna(0).to_numpy(),
-                  nodes["leftChild"].to_numpy() + base, nodes["rightChild"].to_numpy() + base, share, words)
+                  nodes["leftChild"].to_numpy() + base, nodes["rightChild"].to_numpy() + base, share, words, n_plain > 0)
 
 
 def scan(docs: DataFrame, forest: Forest | None, path: str = "source") -> DataFrame:

@@ -204,6 +204,28 @@ def test_secrets_are_masked_and_other_values_stay(spark, nothing):
     assert secret_scan.scan(nothing, None).count() == 0
 
 
+# Made-up credentials.
+@pytest.mark.parametrize("text, value", [
+    ('password = "Tr0ub4d0r"', "Tr0ub4d0r"), ('password: "correct-horse-battery"', "correct-horse-battery"), ("password=correcthorsebattery", "correcthorsebattery"),
+    ("{'api_key': 'correct horse battery'}", "correct horse battery"), ("SECRET_KEY=abcdefgh;", "abcdefgh"), ("token = x9&x9&x9&x9&x9", "x9&x9&x9&x9&x9")])
+def test_every_value_after_a_credential_name_is_a_candidate(spark, text, value):
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == [value]
+    found = secret_scan.findings(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string"))
+    assert secret_scan.with_evident_labels(found).where("label = 0").count() == 0
+
+
+def test_short_and_plain_credentials_are_masked(spark):
+    # Made-up credentials and made-up harmless values.
+    rng = np.random.default_rng(5)
+    rows = [(k, f'text with token = "{"".join(rng.choice(list("0123456789abcdef"), 40))}" and more', "src") for k in range(60)]
+    rows += [(100 + k, f"write to user{k}.name@mail{k}.example.com or call 5550{k:09d}", "src") for k in range(60)]
+    rows += [(200, 'text with password = "Tr0ub4d0r" and more', "src"), (201, 'text with password: "correct-horse-battery" and more', "src")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    forest = secret_scan.train(secret_scan.with_evident_labels(secret_scan.findings(docs)))
+    text = {r[0]: r[1] for r in docs.select("doc_id", secret_scan.redacted(docs, forest)).collect()}
+    assert text[200] == 'text with password = "[secret]" and more' and text[201] == 'text with password: "[secret]" and more'
+
+
 def test_cross_entropy_difference_prefers_the_target(spark, odd, nothing):
     words = {True: "river boat water fish", False: "court judge trial law"}
     rows = [(k, " ".join(np.random.default_rng(k).permutation(words[k % 4 == 0].split() * 5)), k % 4 == 0) for k in range(80)]
