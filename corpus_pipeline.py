@@ -15,8 +15,12 @@ from fraudlake.session import run_dir
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language to the predicted one; texts without any
-    letters have none and go."""
-    told = docs.withColumn("_told", language.identify(docs, queries.learn_languages(docs)))
+    letters have none and go.  Without labelled documents to learn from, the
+    others keep the language they have."""
+    trees = queries.learn_languages(docs)
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = docs.withColumn("_told", language.identify(docs, trees))
     kept = told.where(F.col("_told.lang_pred") != language.UNKNOWN)
     return kept.select(*[F.col("_told.lang_pred").alias("lang") if c == "lang" else c for c in docs.columns])
 

@@ -28,6 +28,12 @@ def test_stages_take_odd_and_empty_tables(spark, tiny, stage):
     assert stage(spark, docs.limit(0), tiny).count() == 0
 
 
+def test_documents_without_language_labels_stay(spark, tiny):
+    rows = [(1, None, None), (2, "12 !", None), (3, "one two three", None), (4, "quatre", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in corpus_pipeline.identify_language(spark, docs, tiny).collect()) == rows[2:]
+
+
 @pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.dialogue_perspectives, queries.document_languages, queries.document_secrets,
                                    queries.page_archives, queries.target_likeness, queries.exact_copies, queries.near_copies,
                                    queries.piece_segmentations, queries.packed_documents])
