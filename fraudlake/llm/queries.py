@@ -118,8 +118,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The two best segmentations of every document with a checksum of their
-    ids, and for the best one also that of the text it decodes to."""
+    """The two best segmentations of every document with checksums of
+    their ids and of the text these decode to."""
     rows = segmentation.encode(read_table(spark, root, "documents"), tokenizer_file(PIECES, folder), n=2)
     return rows.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("pieces"),
                        F.crc32("ids").alias("ids_crc32"), F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"))

@@ -174,8 +174,8 @@ def piece_model(path: str, n: int = 1) -> PieceModel:
 def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
     """The ``n`` best segmentations of every text of ``docs`` (``doc_id``,
     ``text``), as rows ``doc_id``, ``rank`` (from 1), ``score``, ``ids``
-    (little-endian unsigned 32-bit integers) and ``decoded``, the text that the
-    best one's ids decode to (null for the others).
+    (little-endian unsigned 32-bit integers) and ``decoded``, the text that these
+    ids decode to.
 
     ``model`` is a file that every executor can open.  A null text has no row,
     an empty one a single row without ids; a text with fewer than ``n``
@@ -187,7 +187,7 @@ def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 if isinstance(text, str):
                     found = pieces.best_of_text(text)
-                    rows += [(doc, rank, score, ids, pieces.text(ids) if rank == 1 else None)
+                    rows += [(doc, rank, score, ids, pieces.text(ids))
                              for rank, (score, ids) in enumerate(found, 1)]
                     size += sum(len(ids) for _, ids in found)
                 if size > OUT_BYTES:

@@ -288,7 +288,7 @@ def test_segmentations_decode_to_the_text(odd, nothing):
     texts = rows.select("doc_id", "rank", segmentation.decode(rows["ids"], PIECES).alias("text")).collect()
     want = dict(ODD)
     assert all(r["text"] == want[r["doc_id"]] for r in texts)
-    assert all(r["decoded"] == want[r["doc_id"]] for r in rows.where("rank = 1").collect())
+    assert all(r["decoded"] == want[r["doc_id"]] for r in rows.collect())
     assert {r["doc_id"] for r in texts} == {i for i, t in ODD if t is not None}
     ids = rows.where("doc_id = 7").orderBy("rank").collect()
     assert len({zlib.crc32(bytes(r["ids"])) for r in ids}) == 3 and ids[0]["score"] >= ids[1]["score"] >= ids[2]["score"]
