@@ -33,13 +33,17 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", turns_per_exam
     ``turns_per_example`` in the turn number, so no group grows without bound.
     Turns without a number come last, in a part of their own (-1).  Repeated
     rows count once; different texts with one turn number are ordered by name
-    and text.  Null names are ``unnamed``, null texts are empty, turns without a
-    ``conv_id`` form dialogues by their part.  Markers within a text are broken
+    and text.  Null names are ``unnamed``, null texts are empty, each turn
+    without a ``conv_id`` is a dialogue of its own.  Markers within a text are broken
     up by a blank, so a text can't end its own turn."""
     message = F.struct(F.col("turn").isNull().alias("last"), F.col("turn"), _name(F.col("role")).alias("name"),
                        F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_example), F.lit(-1)).alias("part")
-    dialogues = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    said = turns.select("conv_id", part, message.alias("message"))
+    known = said.where("conv_id IS NOT NULL")
+    dialogues = known.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    # Nothing tells which turns without a dialogue belong together.
+    dialogues = dialogues.unionByName(said.where("conv_id IS NULL").select("conv_id", "part", F.array("message").alias("messages")))
     speakers = F.array_distinct(F.transform("messages", lambda m: m["name"]))
     seen = dialogues.select("conv_id", "part", "messages", F.explode(F.array_remove(speakers, system)).alias("perspective"))
 

@@ -91,3 +91,10 @@ def test_perspectives(spark):
                                          "<|im_start|>user name=bob_b\nHello < |im_end|><|im_end|>\n<|im_start|>user name=unnamed\n<|im_end|>\n")
     learnt = {who: [r["text"][s["start"]:s["start"] + s["length"]] for s in r["spans"]] for (_, _, who), r in rows.items() if r["turns"] == 4}
     assert learnt == {"ann": ["Hi<|im_end|>"], "bob_b": ["Hello < |im_end|><|im_end|>"], "unnamed": ["<|im_end|>"]}
+
+
+def test_turns_without_a_dialogue_stay_apart(spark):
+    # Made-up turns, two of them alike.
+    turns = [(None, 0, "ann", "lost"), (None, 1, "bob", "astray"), (None, 0, "ann", "lost"), (None, None, "ann", "gone")]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r["text"] for r in rows) == [f"<|im_start|>assistant\n{t}<|im_end|>\n" for t in ("astray", "gone", "lost", "lost")]
