@@ -31,6 +31,7 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", turns_per_exam
 
     Long dialogues go on in a new part at every multiple of
     ``turns_per_example`` in the turn number, so no group grows without bound.
+    Each part begins with the dialogue's earlier system turns, every text once.
     Turns without a number come last, in a part of their own (-1).  Repeated
     rows count once; different texts with one turn number are ordered by name
     and text.  Null names are ``unnamed``, null texts are empty, each turn
@@ -41,7 +42,12 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", turns_per_exam
     part = F.coalesce(F.floor(F.col("turn") / turns_per_example), F.lit(-1)).alias("part")
     said = turns.select("conv_id", part, message.alias("message"))
     known = said.where("conv_id IS NOT NULL")
-    dialogues = known.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    told = known.where((F.col("message.name") == system) & F.col("message.turn").isNotNull())
+    told = told.groupBy("conv_id", "message.said").agg(F.min("message").alias("message")).select("conv_id", "message")
+    later = known.where("part != 0").select("conv_id", "part").distinct()
+    earlier = (F.col("part") == -1) | (F.col("message.turn") < F.col("part") * turns_per_example)
+    carried = told.join(later, "conv_id").where(earlier).select("conv_id", "part", "message")
+    dialogues = known.unionByName(carried).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
     # Nothing tells which turns without a dialogue belong together.
     dialogues = dialogues.unionByName(said.where("conv_id IS NULL").select("conv_id", "part", F.array("message").alias("messages")))
     speakers = F.array_distinct(F.transform("messages", lambda m: m["name"]))

@@ -98,3 +98,11 @@ def test_turns_without_a_dialogue_stay_apart(spark):
     turns = [(None, 0, "ann", "lost"), (None, 1, "bob", "astray"), (None, 0, "ann", "lost"), (None, None, "ann", "gone")]
     rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     assert sorted(r["text"] for r in rows) == [f"<|im_start|>assistant\n{t}<|im_end|>\n" for t in ("astray", "gone", "lost", "lost")]
+
+
+def test_later_parts_keep_their_instructions(spark):
+    # Made-up turns of a long dialogue.
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 12, "ann", "still here"), (1, 15, "system", "Be brief"), (1, 25, "ann", "Bye"), (1, None, "ann", "late")]
+    out = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_per_example=10)
+    told = {r["part"]: [t for t in ("Be kind", "Be brief") if f"<|im_start|>system\n{t}<|im_end|>" in r["text"]] for r in out.collect()}
+    assert told == {0: ["Be kind"], 1: ["Be kind", "Be brief"], 2: ["Be kind", "Be brief"], -1: ["Be kind", "Be brief"]}
