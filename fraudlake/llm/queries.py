@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import (digest_index, language, lm_scores, packing, perspectives, secret_scan, segmentation, simhash,
-                           vector_search, warc)
+from fraudlake.llm import (digest_index, language, lexical_search, lm_scores, packing, perspectives, quality, secret_scan,
+                           segmentation, simhash, vector_search, warc)
 from fraudlake.session import run_dir
 from fraudlake.sources.tables import read_table
 
@@ -21,9 +21,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(folds: int) -> Column:
+    """One of ``folds`` parts of the documents, by a checksum of the id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def held_out() -> Column:
-    """Whether a document serves to test predictions, not to learn from."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    """Whether a document serves to test predictions of its language, not to learn from."""
+    return fold(3) == 1
 
 
 def unsigned_hex(code: Column) -> Column:
@@ -132,3 +137,17 @@ def packed_documents(spark: SparkSession, root: str, folder: str | None = None)
 
 def piece_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is good.  A fifth of them is held out
+    from training, and 0.3 is enough to count as good."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    judged = docs.select("doc_id", (fold(5) == 0).alias("held_out"), quality.score(docs, quality.train(docs, labels)).alias("score"))
+    return judged.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
