@@ -176,12 +176,12 @@ def cross_entropy_difference(docs: DataFrame, models: BigramModels | None, ranks
                 owner = np.repeat(np.arange(len(lengths)), lengths)
                 sums = [np.bincount(owner[met], weights=x[at[met]], minlength=len(lengths)) for x in losses]
                 yield pd.DataFrame({"row": rows, "pair": -1 - rows, "times": np.bincount(owner[met], minlength=len(lengths)),
-                                    "doc_id": batch["doc_id"].iloc[first:first + len(lengths)].astype("Int64").to_numpy(),
+                                    "doc_id": batch["doc_id"].iloc[first:first + len(lengths)].to_numpy(dtype=object),
                                     "target_loss": sums[0], "background_loss": sums[1]})
                 if not met.all():
                     other, times = np.unique(owner[~met].astype(np.uint64) << np.uint64(32) | pair[~met], return_counts=True)
                     yield pd.DataFrame({"row": rows[(other >> np.uint64(32)).astype(np.int64)], "pair": (other & np.uint64(0xFFFFFFFF)).astype(np.int64),
-                                        "times": times, "doc_id": pd.array([None] * len(other), dtype="Int64"), "target_loss": 0.0, "background_loss": 0.0})
+                                        "times": times, "doc_id": None, "target_loss": 0.0, "background_loss": 0.0})
 
     def add_others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -194,10 +194,11 @@ def cross_entropy_difference(docs: DataFrame, models: BigramModels | None, ranks
                 batch[name] = sums
             yield batch[["row", "times", "doc_id", "target_loss", "background_loss"]]
 
-    columns = "times long, doc_id long, target_loss double, background_loss double"
-    sums = (ids.mapInPandas(look_up, f"row long, pair long, {columns}").join(models.rare, "pair", "left").fillna(0, ["n", "n_target"])
+    columns = "times long, doc_id string, target_loss double, background_loss double"
+    named = ids.withColumn("doc_id", F.col("doc_id").cast("string"))  # as text, ids stay exact in pandas
+    sums = (named.mapInPandas(look_up, f"row long, pair long, {columns}").join(models.rare, "pair", "left").fillna(0, ["n", "n_target"])
             .mapInPandas(add_others, f"row long, {columns}")
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("times").alias("tokens"),
+            .groupBy("row").agg(F.max("doc_id").cast("long").alias("doc_id"), F.sum("times").alias("tokens"),
                                 *[F.sum(c).alias(c) for c in ("target_loss", "background_loss")]))
     mean = [F.when(F.col("tokens") > 0, F.col(c) / F.col("tokens")).alias(c) for c in ("target_loss", "background_loss")]
     return sums.select("doc_id", "tokens", *mean).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -27,7 +27,8 @@ from fraudlake.session import run_dir
 # The published split pattern of the byte-level vocabulary, in its faster form
 # without needless backtracking.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+END_OF_TEXT = "<|endoftext|>"    # its id follows those of the rank file
+SCHEMA = "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
 NEIGHBOURS = 12          # looked at together for those that fit as a whole
 WIDE = 16                # a term in more than this part of a shard has a matrix column
@@ -36,18 +37,20 @@ SHARD_ROWS = 4096
 SAMPLE = 2048            # documents, at least, from which the order of topics is learned
 LEVELS = 6
 FEATURES = 8191
-HEAD = 4096
+SHARD_TOKENS = 1 << 22
+SAMPLE_BYTES = 1 << 16   # longer texts don't shape the order
 _LOADED: dict[str, tiktoken.Encoding] = {}
 
 
 def token_ids(text: str | None, ranks: str) -> list[int]:
     """Ids of a text by the byte-level tokenizer of a rank file, which is
-    loaded once per process.  A null text has none."""
+    loaded once per process.  A null text has none.  The mark for a text's end
+    is a token of its own, wherever it stands."""
     if ranks not in _LOADED:
         with open(ranks, "rb") as lines:
             table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _LOADED[ranks] = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return _LOADED[ranks].encode_ordinary(text) if isinstance(text, str) else []
+        _LOADED[ranks] = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    return _LOADED[ranks].encode(text, allowed_special="all") if isinstance(text, str) else []
 
 
 class Bm25Shard:
@@ -201,31 +204,33 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
     each.  Sequence ids are unique but not gapless."""
     spark, folder, rows = docs.sparkSession, run_dir(docs.sparkSession, "packing-ids"), docs.count()
     salt = F.xxhash64("doc_id", "text")
-    # Long documents are judged by their start.
-    sample = (docs.where(F.pmod(salt, F.lit(max(1, rows // SAMPLE))) == 0).select(salt.alias("salt"), F.substring("text", 1, 4 * HEAD).alias("text"))
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES
+    sample = (docs.where(short & (F.pmod(salt, F.lit(max(1, rows // SAMPLE))) == 0)).select(salt.alias("salt"), "text")
               .orderBy("salt").limit(2 * SAMPLE).toPandas())
-    tree = spark.sparkContext.broadcast(TopicTree([np.array([*token_ids(t, ranks), end_id])[:HEAD] for t in sample["text"]]) if len(sample) else None)
+    tree = spark.sparkContext.broadcast(TopicTree([np.array([*token_ids(t, ranks), end_id]) for t in sample["text"]]) if len(sample) else None)
 
     @F.pandas_udf("ids binary, place double")
     def encoded(texts: pd.Series) -> pd.DataFrame:
         ids = [np.array([*token_ids(t, ranks), end_id], dtype="<u4") for t in texts]
-        place = tree.value.places([x[:HEAD] for x in ids]) if tree.value else 0.0
+        place = tree.value.places(ids) if tree.value else 0.0
         return pd.DataFrame({"ids": [x.tobytes() for x in ids], "place": place})
 
     (docs.select("doc_id", salt.alias("salt"), encoded("text").alias("told")).select("doc_id", "salt", "told.ids", "told.place")
      .write.option("compression", "zstd").parquet(folder))
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs of about SHARD_ROWS rows, however the batches are cut."""
-        held, size = [], 0
+        """Runs of about SHARD_ROWS rows or SHARD_TOKENS ids, however the batches are cut."""
+        held, filled = [], 0.0
         for batch in batches:
-            held.append(batch)
-            size += len(batch)
-            while size >= 1.5 * SHARD_ROWS:
-                rows = pd.concat(held, ignore_index=True)
-                yield rows[:SHARD_ROWS]
-                held, size = [rows[SHARD_ROWS:]], size - SHARD_ROWS
-        if size:
+            share = np.maximum(1 / SHARD_ROWS, batch["ids"].str.len().to_numpy(dtype=np.int64) / (4 * SHARD_TOKENS))
+            whole = np.floor(filled + np.cumsum(share)).astype(np.int64)
+            for number in np.unique(whole):
+                if number and held:
+                    yield pd.concat(held, ignore_index=True)
+                    held = []
+                held.append(batch[whole == number])
+            filled = (filled + share.sum()) % 1
+        if held:
             yield pd.concat(held, ignore_index=True)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,7 +238,7 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
         for shard in shards(batches):
             ids = [np.frombuffer(x, dtype="<u4") for x in shard["ids"]]
             out = pd.DataFrame(pack_shard(ids, window), columns=["doc", "start", "length", "sequence_id", "offset"])
-            out["doc_id"] = shard["doc_id"].astype("Int64").to_numpy()[out["doc"]]
+            out["doc_id"] = shard["doc_id"].to_numpy(dtype=object)[out["doc"]]
             out["doc_tokens"] = np.array([len(x) for x in ids])[out["doc"]]
             out["sequence_id"] += number
             number = int(out["sequence_id"].max()) + 1
@@ -244,4 +249,5 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
 
     # The salt spreads documents of one place, such as copies, over partitions.
     placed = spark.read.parquet(folder).repartitionByRange(rows // SHARD_ROWS + 1, "place", "salt").sortWithinPartitions("place", "salt")
-    return placed.select("doc_id", "ids").mapInPandas(run, SCHEMA)
+    packed = placed.select(F.col("doc_id").cast("string").alias("doc_id"), "ids").mapInPandas(run, SCHEMA)  # as text, ids stay exact in pandas
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -42,7 +42,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     table = read_table(spark, root, "embeddings")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     vectors = table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int")).alias("vector"))
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     folder = run_dir(spark, "impact-index")
     vector_search.build_index(vectors).write.parquet(folder)
     return vector_search.top_k(spark.read.parquet(folder), vectors.where(F.col("vec_id") % 50 == 0), k=5)
@@ -112,8 +112,12 @@ def exact_copies(spark: SparkSession, root: str, index: str | None = None) -> Da
     for white space.  ``index`` is a folder of digests seen before; without it
     a new one is started."""
     known = digest_index.DigestIndex(spark, index or run_dir(spark, "digests"))
-    return digest_index.deduplicate(read_table(spark, root, "documents"), known).select(
+    told = digest_index.deduplicate(read_table(spark, root, "documents"), known).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    if index is None:  # nothing reads this index again
+        told = told.checkpoint()
+        known.drop()
+    return told
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

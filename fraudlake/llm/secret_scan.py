@@ -68,11 +68,12 @@ def findings(docs: DataFrame, path: str = "source") -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, *_row(t, p, a, b)) for i, t, p in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["path"])
+            rows = [(i, *_row(t, p, a, b)) for i, t, p in zip(batch["doc_id"], batch["text"], batch["path"])
                     for a, b in candidates(t)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "value", "before", "after", "path"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "value", "before", "after", "path"])
 
-    return docs.select("doc_id", "text", F.col(path).cast("string").alias("path")).mapInPandas(run, f"doc_id long, {FINDING}")
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col(path).cast("string").alias("path"))  # as text, ids stay exact in pandas
+    return rows.mapInPandas(run, f"doc_id string, {FINDING}").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def with_evident_labels(found: DataFrame) -> DataFrame:
@@ -184,7 +185,8 @@ def scan(docs: DataFrame, forest: Forest | None, path: str = "source") -> DataFr
         for batch in batches:
             yield batch.assign(probability=shared.value.probability(batch) if shared.value else 1.0)
 
-    return findings(docs, path).mapInPandas(judge, f"doc_id long, {FINDING}, probability double")
+    found = findings(docs, path).withColumn("doc_id", F.col("doc_id").cast("string"))
+    return found.mapInPandas(judge, f"doc_id string, {FINDING}, probability double").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def redacted(docs: DataFrame, forest: Forest | None, path: str = "source", threshold: float = 0.5) -> Column:

@@ -184,7 +184,7 @@ def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, rows, size = piece_model(model, n), [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc, text in zip(batch["doc_id"], batch["text"]):
                 if isinstance(text, str):
                     found = pieces.best_of_text(text)
                     rows += [(doc, rank, score, ids, pieces.text(ids))
@@ -196,9 +196,11 @@ def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
         yield frame(rows)
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids", "decoded"]).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids", "decoded"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, rank int, score double, ids binary, decoded string")
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")  # as text, ids stay exact in pandas
+    return (rows.mapInPandas(run, "doc_id string, rank int, score double, ids binary, decoded string")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def decode(ids: Column, model: str) -> Column:

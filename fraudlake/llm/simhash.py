@@ -192,15 +192,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     """Group the texts of ``docs`` (``doc_id``, ``text``) whose fingerprints
     are linked by steps of at most ``distance`` differing bits.
 
-    Returns a row per document: ``doc_id``, ``fingerprint`` (long) and
-    ``component_id``, the smallest id of its group.  Null and empty texts have
-    fingerprint 0, which is linked like any other."""
-    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
-    codes = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first_id")).checkpoint()
+    Returns a row per document: ``doc_id``, ``fingerprint`` (long),
+    ``component_id``, the smallest id of its group, ``text_hash``, which tells
+    texts with one ``doc_id`` apart, and ``stays``, true for a single text of each
+    group: one with the smallest id (rows that repeat it are marked with it).
+    Null and empty texts have fingerprint 0, which is linked like any other."""
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    # Rows without an id come last: they name a group only if none has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    codes = prints.groupBy(F.col("fingerprint").alias("code")).agg(first.alias("first")).checkpoint()
     links = near_links(codes.select("code"), distance)
     stars = links.select("partner", F.explode(F.array("code", "partner")).alias("code"))
     labels = component_labels(stars, "code", "partner")
     grouped = codes.join(labels, "code", "left").withColumn("label", F.coalesce("label", "code"))
-    first = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(first, "label").select(F.col("code").alias("fingerprint"), "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(grouped.groupBy("label").agg(F.min("first").alias("of_all")), "label").select(F.col("code").alias("fingerprint"), "of_all")
+    stays = F.col("doc_id").eqNullSafe(F.col("of_all.doc_id")) & (F.col("text_hash") == F.col("of_all.text_hash"))
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("of_all.doc_id").alias("component_id"), "text_hash", stays.alias("stays"))

@@ -18,6 +18,7 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SKIPPABLE = 0x184D2A5D     # frame type that archives use for their dictionary
 LEVEL = 3
@@ -63,19 +64,20 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """Write ``pages`` (``page_id``, ``url``, ``html``) into archives under
     ``folder``, which all executors share, and return their paths.
 
-    Of equal payloads of at least ``smallest_revisit`` bytes the one with the
-    smallest ``page_id`` is stored and the others refer to it.  Null html is an
-    empty payload, a null url is replaced by the record's id.  An archive is
+    Of equal payloads of at least ``smallest_revisit`` bytes one of the page with
+    the smallest ``page_id`` is stored and all others refer to it, repeated rows
+    included.  Null html is an empty payload, a null url is replaced by the
+    record's id, a null ``page_id`` gives an id without a number.  An archive is
     closed once it has ``archive_bytes``.  Only archives of tasks that ended
     well are listed, so a repeated task leaves no double records."""
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    known = pages.select("page_id", F.octet_length(body).alias("size"), F.unhex(F.sha2(body, 256)).alias("digest")).checkpoint()
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")  # as text, ids stay exact in pandas
+    known = pages.select("page_id", page, F.octet_length(body).alias("size"), F.unhex(F.sha2(body, 256)).alias("digest")).checkpoint()
     shared = (known.where(F.col("size") >= smallest_revisit).groupBy("digest")
-              .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    revisits = (known.join(shared, "digest").where(F.col("page_id") != F.col("first_id"))
-                .select("page_id", "digest", "first_id").distinct())
+              .agg(F.coalesce(F.min("page_id").cast("string"), F.lit("")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    revisits = known.join(shared, "digest").select("page", "digest", "first").distinct()
     total = max(known.count(), 1)
-    sample = pages.where(F.pmod(F.xxhash64("page_id", F.lit("dictionary")), F.lit(total)) < DICTIONARY_ROWS)
+    sample = pages.where(F.pmod(F.xxhash64("page_id", "url", F.lit("dictionary")), F.lit(total)) < DICTIONARY_ROWS)
     dictionary = make_dictionary([bytes(r[0]) for r in sample.select(F.substring(body, 1, 16384)).limit(2 * DICTIONARY_ROWS).collect()])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,14 +86,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=trained)
         out = path = None
         for batch in batches:
-            for page, url, payload, digest, first in zip(*(batch[c] for c in ("page_id", "url", "payload", "digest", "first_id"))):
+            for page, url, payload, digest, first in zip(*(batch[c] for c in ("page", "url", "payload", "digest", "first"))):
                 if out is None:
                     path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
                     store, place = _store(path)
                     store.create_dir(place.rpartition("/")[0])
                     out = store.open_output_stream(place)
                     out.write(struct.pack("<II", SKIPPABLE, len(dictionary)) + dictionary)
-                again = None if pd.isna(first) else f"urn:page:{int(first)}"
+                again = None if pd.isna(first) else f"urn:page:{first}"
                 record = record_bytes(f"urn:page:{page}", url, date, b"" if again else payload, len(payload), digest.hex(), again)
                 out.write(packer.compress(record))
                 if out.tell() >= archive_bytes:
@@ -102,8 +104,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             out.close()
             yield pd.DataFrame({"path": [path]})
 
-    rows = pages.select("page_id", "url", body.alias("payload"), F.unhex(F.sha2(body, 256)).alias("digest"))
-    return rows.join(revisits, ["page_id", "digest"], "left").mapInPandas(write, "path string").checkpoint()
+    rows = pages.select(page, "url", body.alias("payload"), F.unhex(F.sha2(body, 256)).alias("digest")).join(revisits, ["page", "digest"], "left")
+    stored = (F.col("page") == F.col("first")) & (F.row_number().over(Window.partitionBy("page", "digest").orderBy("url")) == 1)
+    rows = rows.withColumn("stored", stored).withColumn("first", F.when(~F.col("stored"), F.col("first")))
+    return rows.drop("stored").mapInPandas(write, "path string").checkpoint()
 
 
 class Malformed(ValueError):

@@ -37,7 +37,6 @@ PIECES = queries.tokenizer_file(queries.PIECES)
 
 def test_packing_covers_every_id_once(odd, nothing):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     rows = packing.pack(odd, RANKS, window=64).toPandas()
     for doc, text in ODD:
         mine = rows[rows["doc_id"].isna() if doc is None else rows["doc_id"] == doc].sort_values("start")
