@@ -20,24 +20,36 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     trees = queries.learn_languages(docs)
     if trees is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    told = docs.withColumn("_told", language.identify(docs, trees))
-    kept = told.where(F.col("_told.lang_pred") != language.UNKNOWN)
-    return kept.select(*[F.col("_told.lang_pred").alias("lang") if c == "lang" else c for c in docs.columns])
+    told = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(docs, trees).alias("told"))
+    kept = told.where(F.col("told.lang_pred") != language.UNKNOWN)
+    return kept.select(*[F.col("told.lang_pred").alias(c) if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _staying(docs: DataFrame, told: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text ``told`` marks as staying (``doc_id``,
+    ``text_hash``, ``stays``); rows repeated in full stay once."""
+    named = (told.groupBy("doc_id", "text_hash").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("rows"))
+             .where("stays").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "rows"))
+
+    def rows(part: DataFrame) -> DataFrame:
+        return docs.join(part, docs["doc_id"].eqNullSafe(part["_id"]) & (F.xxhash64(docs["text"]) == part["_hash"]), "left_semi")
+
+    again = rows(named.where("rows > 1"))
+    again = again.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).select(*[again[c] for c in docs.columns])
+    return rows(named.where("rows = 1")).unionByName(again)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of all with the same text but for white space."""
     index = digest_index.DigestIndex(spark, run_dir(spark, "digests"))
-    return _without(docs, digest_index.deduplicate(docs, index).where("NOT kept"))
+    told = digest_index.deduplicate(docs, index).withColumnRenamed("kept", "stays").checkpoint()
+    index.drop()
+    return _staying(docs, told)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, distance=3).where("doc_id != component_id"))
+    """Keep one document of every near-duplicate group."""
+    return _staying(docs, simhash.near_duplicates(docs, shingle=3, distance=3))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
