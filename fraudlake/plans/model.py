@@ -9,8 +9,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.functions.time import date_start, utc_date
 from fraudlake.operators import model as m
 from fraudlake.operators.current import current_transactions, latest_analyses
+from fraudlake.operators.history import point_in_time_table
 from fraudlake.operators.ranking import auc, roc_points
 from fraudlake.session import run_dir, state_dir
 from fraudlake.sources import sinks
@@ -18,6 +20,7 @@ from fraudlake.sources.tables import read_table
 
 META_SCHEMA = ("model_version string, rounds int, train_rows bigint, validation_rows bigint, "
                "validation_auc double")
+BACKTEST_SCHEMA = "month date, train_rows bigint, test_rows bigint, test_fraud bigint, auc double, precision double, recall double"
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +36,47 @@ def training_split(spark: SparkSession, root: str) -> DataFrame:
     return table.checkpoint()
 
 
+def point_in_time_training_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The labelled feature table with risk scores from what had arrived before
+    each transaction, written as input for training."""
+    out = out or run_dir(spark, "point_in_time_training_table")
+    sinks.write_parquet(point_in_time_table(read_table(spark, root, "card_txns")), f"{out}/training_table")
+    return spark.read.parquet(f"{out}/training_table")
+
+
+def temporal_model_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How well the classifier would have done month by month.
+
+    For each month with rows a new model learns from the training table as it
+    could be built at the month's start, that is, from the deliveries that had
+    arrived and the transactions before it, and scores the month's transactions.
+    Scored rows go to ``scored/month=...``.  Months before which there was no
+    fraud, or nothing but fraud, have no model and no row."""
+    out = out or run_dir(spark, "temporal_model_backtest")
+    full = point_in_time_training_table(spark, root, out)
+    month = F.trunc(utc_date("ts"), "MM")
+    results = []
+    for first in [r[0] for r in full.select(month.alias("month")).distinct().orderBy("month").collect()]:
+        start, day = date_start(F.lit(first)), f"month={first.isoformat()}"
+        known = read_table(spark, root, "card_txns").where(F.col("ingest_ts") < start)
+        sinks.write_parquet(m.split_train_validation(point_in_time_table(known).where(F.col("ts") < start)), f"{out}/training/{day}")
+        table = spark.read.parquet(f"{out}/training/{day}")
+        sides = {(r["is_validation"], r["label"]): r["count"] for r in table.groupBy("is_validation", "label").count().collect()}
+        if {label for _, label in sides} != {0.0, 1.0} or all(validation for validation, _ in sides):
+            continue
+        model, _ = m.train_classifier(table)
+        sinks.write_parquet(m.score(model, full.where(month == F.lit(first))), f"{out}/scored/{day}")
+        results.append((first, sum(sides.values())))
+    if not results:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    scored = (spark.read.parquet(f"{out}/scored").withColumn("month", F.col("month").cast("date"))
+              .withColumn("fraud", F.col("label") == 1.0))
+    quality = m.classification_metrics(scored, ["month"], F.col("fraud"), F.col("is_fraud"))
+    trained = spark.createDataFrame(results, "month date, train_rows bigint")
+    return (trained.join(quality, "month").join(auc(scored, ["month"], "fraud_probability", "fraud"), "month")
+            .select("month", "train_rows", F.col("rows").alias("test_rows"), (F.col("tp") + F.col("fn")).alias("test_fraud"), "auc", "precision", "recall"))
+
+
 def artefact_dir(spark: SparkSession, root: str, name: str = "fraud_classifier") -> str:
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return state_dir(spark, f"models/{name}-{key}")
@@ -300,3 +344,25 @@ FROM grid g LEFT JOIN daily dl ON dl.feature = g.feature AND dl.day = g.day AND
 LEFT JOIN base bs ON bs.feature = g.feature AND bs.bin = g.bin
 GROUP BY g.feature, g.day
 """
+
+# Every transaction is compared with all states of the others that were known before it.
+POINT_IN_TIME_TRAINING_TABLE_SQL = """
+WITH d AS (
+  SELECT * FROM card_txns WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id, ingest_ts ORDER BY ts DESC NULLS LAST, amount DESC NULLS LAST,
+      is_fraud DESC NULLS LAST, merchant_id DESC NULLS LAST, merchant_category DESC NULLS LAST, customer_id DESC NULLS LAST,
+      card_id DESC NULLS LAST, description DESC NULLS LAST, source_file DESC NULLS LAST) = 1),
+s AS (SELECT *, lead(ingest_ts) OVER (PARTITION BY transaction_id ORDER BY ingest_ts) AS replaced FROM d),
+r AS (SELECT * FROM s WHERE replaced IS NULL AND ts IS NOT NULL AND merchant_id IS NOT NULL AND customer_id IS NOT NULL
+      AND amount IS NOT NULL AND NOT isnan(amount)),
+mr AS (SELECT r.transaction_id, count(*) AS n, count(*) FILTER (WHERE s.is_fraud = 1) AS f FROM r JOIN s ON s.merchant_id = r.merchant_id
+       AND s.transaction_id <> r.transaction_id AND s.ingest_ts < r.ts AND (s.replaced IS NULL OR s.replaced >= r.ts) GROUP BY 1),
+cr AS (SELECT r.transaction_id, count(*) AS n, count(*) FILTER (WHERE s.is_fraud = 1) AS f FROM r JOIN s ON s.customer_id = r.customer_id
+       AND s.transaction_id <> r.transaction_id AND s.ingest_ts < r.ts AND (s.replaced IS NULL OR s.replaced >= r.ts) GROUP BY 1)
+SELECT r.transaction_id, r.ts, r.amount, CAST(hour(r.ts AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       CAST(dayofweek(r.ts AT TIME ZONE 'UTC') + 1 AS INTEGER) AS day_of_week,
+       (coalesce(mr.f, 0) + 0.1::DOUBLE) / (coalesce(mr.n, 0) + 10) AS merchant_risk_score,
+       (coalesce(cr.f, 0) + 0.1::DOUBLE) / (coalesce(cr.n, 0) + 10) AS customer_risk_score,
+       CASE WHEN r.is_fraud = 1 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label
+FROM r LEFT JOIN mr USING (transaction_id) LEFT JOIN cr USING (transaction_id)
+"""

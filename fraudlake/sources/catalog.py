@@ -39,14 +39,20 @@ def replace_view(spark: SparkSession, name: str, sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {sql}")
 
 
-def publish_catalog(spark: SparkSession, database: str, tables: dict[str, str]) -> DataFrame:
-    """Register the lake tables that are missing and replace the
-    ``fraud_metrics`` view; returns the view's rows."""
+def register_missing(spark: SparkSession, database: str, tables: dict[str, str]) -> None:
+    """Make sure that the database exists and has a table of each name; those it
+    has are kept."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     existing = {r.tableName for r in spark.sql(f"SHOW TABLES IN {quote(database)}").collect()}
     for name, path in tables.items():
         if name not in existing:
             register_external_table(spark, f"{database}.{name}", path)
+
+
+def publish_catalog(spark: SparkSession, database: str, tables: dict[str, str]) -> DataFrame:
+    """Register the lake tables that are missing and replace the
+    ``fraud_metrics`` view; returns the view's rows."""
+    register_missing(spark, database, tables)
     replace_view(spark, f"{database}.fraud_metrics",
                  FRAUD_METRICS_VIEW_SQL.format(transactions=quote(f"{database}.transactions")))
     return spark.table(f"{database}.fraud_metrics")
