@@ -98,13 +98,12 @@ def target_likeness(spark: SparkSession, root: str, folder: str | None = None) -
     """Cross-entropy difference of every document between the documents
     labelled as good and all documents."""
     ranks, stored = tokenizer_file(BYTE_RANKS, folder), run_dir(spark, "token-ids")
-    lm_scores.with_ids(read_table(spark, root, "documents").select("doc_id", "text"), ranks).write.parquet(stored)
-    docs = spark.read.parquet(stored)
+    docs = lm_scores.with_ids(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
     # A merge join at every size: labels grow with the documents.
-    marked = docs.join(good.hint("merge"), "doc_id", "left")
-    models = lm_scores.train(marked, ranks)
-    return lm_scores.cross_entropy_difference(docs, models, ranks)
+    docs.join(good.hint("merge"), "doc_id", "left").write.parquet(stored)
+    marked = spark.read.parquet(stored)
+    return lm_scores.cross_entropy_difference(marked, lm_scores.train(marked, ranks), ranks)
 
 
 def exact_copies(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:

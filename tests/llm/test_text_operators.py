@@ -246,20 +246,23 @@ def test_losses_come_from_exact_pair_counts(spark, monkeypatch, common_pairs):
     ids = [np.append(rng.integers(0, 50_000, 60_000), rng.integers(0, 5, 200)) for _ in range(100)]
     docs = spark.createDataFrame([(k, x.astype("<u2").tobytes(), k < 20) for k, x in enumerate(ids)], "doc_id long, ids binary, in_target boolean")
     pairs = [np.append(lm_scores.START, x[:-1]) * lm_scores.WORDS + x for x in ids]
-    rows = lm_scores.cross_entropy_difference(docs.where("doc_id % 25 = 0"), lm_scores.train(docs, RANKS), RANKS).collect()
-    assert sorted(r["doc_id"] for r in rows) == [0, 25, 50, 75]
-    for name, part in (("target_loss", range(20)), ("background_loss", range(100))):
-        pair, n = np.unique(np.concatenate([pairs[k] for k in part]), return_counts=True)
-        scale = 20 / len(part)
-        token = np.bincount(pair % lm_scores.WORDS, n, lm_scores.WORDS) * scale
-        context = np.bincount(pair // lm_scores.WORDS, n, lm_scores.WORDS) * scale
-        for r in rows:
-            mine = pairs[r["doc_id"]]
-            at = np.minimum(np.searchsorted(pair, mine), len(pair) - 1)
-            count = np.where(pair[at] == mine, n[at], 0) * scale
-            alone = (token[mine % lm_scores.WORDS] + 1 / lm_scores.WORDS) / (token.sum() + 1)
-            share = (count + lm_scores.PRIOR * alone) / (context[mine // lm_scores.WORDS] + lm_scores.PRIOR)
-            assert r["tokens"] == len(mine) and np.isclose(r[name], -np.log(share).mean(), atol=1e-6)
+    models = lm_scores.train(docs, RANKS)
+    for own in (True, False):  # documents that the models have counted, and the same ones taken as new
+        asked = docs.where("doc_id % 15 = 0") if own else docs.where("doc_id % 15 = 0").drop("in_target")
+        rows = lm_scores.cross_entropy_difference(asked, models, RANKS).collect()
+        assert sorted(r["doc_id"] for r in rows) == [0, 15, 30, 45, 60, 75, 90]
+        for name, part in (("target_loss", range(20)), ("background_loss", range(100))):
+            scale = sum(map(len, pairs[:20])) / sum(len(pairs[k]) for k in part)
+            for r in rows:
+                mine = pairs[r["doc_id"]]
+                pair, n = np.unique(np.concatenate([pairs[k] for k in part if not own or k != r["doc_id"]]), return_counts=True)
+                token = np.bincount(pair % lm_scores.WORDS, n, lm_scores.WORDS) * scale
+                context = np.bincount(pair // lm_scores.WORDS, n, lm_scores.WORDS) * scale
+                at = np.minimum(np.searchsorted(pair, mine), len(pair) - 1)
+                count = np.where(pair[at] == mine, n[at], 0) * scale
+                alone = (token[mine % lm_scores.WORDS] + 1 / lm_scores.WORDS) / (token.sum() + 1)
+                share = (count + lm_scores.PRIOR * alone) / (context[mine // lm_scores.WORDS] + lm_scores.PRIOR)
+                assert r["tokens"] == len(mine) and np.isclose(r[name], -np.log(share).mean(), atol=1e-6)
 
 
 def all_ways(model: segmentation.PieceModel, unit: str) -> list[float]:
