@@ -11,6 +11,7 @@ in the same pass over the text that finds them.
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -118,11 +119,9 @@ class Forest:
     right: np.ndarray
     share: np.ndarray
     dictionary: frozenset[str]
-    knows_plain: bool    # whether it has learned from credentials' values without a digit
 
     def probability(self, found: pd.DataFrame) -> np.ndarray:
-        """Mean share of secrets over the trees.  Values of a kind that the
-        forest has not learned from are not ruled out: theirs is 1."""
+        """Mean share of secrets over the trees."""
         rows = features(found, self.dictionary)
         total = np.zeros(len(rows))
         for root in self.roots:
@@ -131,10 +130,35 @@ class Forest:
                 at = node[inner]
                 node[inner] = np.where(rows[inner, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
             total += self.share[node]
-        total /= max(len(self.roots), 1)
-        if not self.knows_plain:
-            total[[not DIGIT.search(v) and bool(GIVEN_BEFORE.search(b)) for v, b in zip(found["value"], found["before"])]] = 1
-        return total
+        return total / max(len(self.roots), 1)
+
+
+# What people write after a credential's name when they give none.
+PLAIN_WORDS = ("required changed forgotten missing ingredients expired incorrect protected recovery manager optional disabled "
+               "unchanged rejected accepted encrypted generator management strength updated sharing santa service admirer").split()
+GIVERS = ("password = ", "password: ", "Password: ", "secret = ", "secret: ", "api_key=", "token: ", "passwd=", "token = ", 'password = "', 'secret: "')
+
+
+def made_up_findings(words: list[str], paths: list[str | None], n: int = 250, seed: int = 3) -> list[tuple]:
+    """``n`` examples each of four kinds of value after a credential's name, with
+    their label: passphrases, random letters, short mixed passwords (all 1), and
+    ordinary words (0).  ``words`` of the corpus are their parts and neighbours."""
+    rng = random.Random(seed)
+    words = words + PLAIN_WORDS
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def long_word() -> str:
+        return next((w for w in rng.choices(words, k=50) if len(w) >= 8), "required")
+
+    def phrase() -> str:
+        sign = rng.choice(["-", "_", ".", "", " "])
+        return sign.join(rng.choices(words, k=rng.randint(3, 5))).ljust(14, "x")
+
+    kinds = [(phrase, 1), (lambda: "".join(rng.choices(letters, k=rng.randint(10, 24))), 1),
+             (lambda: "".join(rng.choices(letters + "0123456789" * 3 + "!$%*", k=rng.randint(8, 13))), 1),
+             (lambda: rng.choice([str.lower, str.lower, str.capitalize])(long_word()) + rng.choice(["", "", ".", ","]), 0)]
+    return [(make(), " ".join(rng.choices(words, k=3)) + " " + rng.choice(GIVERS), " " + " ".join(rng.choices(words, k=3)), rng.choice(paths), label)
+            for make, label in kinds for _ in range(n)]
 
 
 def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int = 20_000) -> Forest | None:
@@ -142,8 +166,9 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int =
     ``label`` 0 or 1).
 
     The fit uses at most about ``most_rows`` of them, chosen by a hash.  Words
-    met at least twice beside these findings are the dictionary.  Returns None
-    when there are no labelled findings."""
+    met at least twice beside these findings are the dictionary.  Where no
+    label tells of a credential's value without a digit, made-up examples do.
+    Returns None when there are no labelled findings."""
     spark, scale = labelled.sparkSession, 1_000_000
     labelled = labelled.select("value", "before", "after", "path", "label").checkpoint()
     plain = F.col("before").rlike(GIVEN_BEFORE.pattern) & ~F.col("value").rlike("[0-9]")
@@ -159,6 +184,10 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int =
         for batch in batches:
             yield pd.DataFrame({"x": list(features(batch, words)), "label": batch["label"].astype("float64")})
 
+    if not n_plain:
+        paths = [r["path"] for r in sample.select("path").distinct().limit(100).collect()]
+        made_up = made_up_findings(sorted(words), paths or [None])
+        sample = sample.unionByName(spark.createDataFrame(made_up, "value string, before string, after string, path string, label int"))
     rows = sample.mapInPandas(numbers, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
     model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=17, minInstancesPerNode=2).fit(rows)
     folder = run_dir(spark, "secret-forest")
@@ -172,7 +201,7 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 8, most_rows: int =
     stats = np.stack(nodes["impurityStats"]).astype(float)
     share = stats[:, 1] / stats.sum(axis=1) if stats.shape[1] > 1 else np.zeros(len(nodes))
     return Forest(roots, nodes["featureIndex"].to_numpy(), nodes["threshold"].fillna(0).to_numpy(),
-                  nodes["leftChild"].to_numpy() + base, nodes["rightChild"].to_numpy() + base, share, words, n_plain > 0)
+                  nodes["leftChild"].to_numpy() + base, nodes["rightChild"].to_numpy() + base, share, words)
 
 
 def scan(docs: DataFrame, forest: Forest | None, path: str = "source") -> DataFrame:

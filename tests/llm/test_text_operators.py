@@ -225,6 +225,20 @@ def test_short_and_plain_credentials_are_masked(spark):
     assert text[200] == 'text with password = "[secret]" and more' and text[201] == 'text with password: "[secret]" and more'
 
 
+def test_the_forest_tells_ordinary_words_from_credentials(spark):
+    # Made-up credentials and harmless values; none of the values judged here was learned from.
+    rng = np.random.default_rng(6)
+    rows = [(k, f'text with token = "{"".join(rng.choice(list("0123456789abcdef"), 40))}" and more', "src") for k in range(60)]
+    rows += [(100 + k, f"write to user{k}.name@mail{k}.example.com or call 5550{k:09d}", "src") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    forest = secret_scan.train(secret_scan.with_evident_labels(secret_scan.findings(docs)))
+    plain = ["password: required", "secret: ingredients of", "Password: reminder was sent", "token: absolutely nothing", "secret = happiness", "password: anything."]
+    given = ['password: "correct-horse-battery"', "password=purplemonkeydishwasher", "secret = kXwqPzRtLmVbNs", 'api_key="Zebra_violin_copper_moon"', "passwd=hunter2hunter2"]
+    judged = spark.createDataFrame([(k, t, "src") for k, t in enumerate(plain + given)], "doc_id long, text string, source string")
+    told = {r["doc_id"]: r["probability"] for r in secret_scan.scan(judged, forest).collect()}
+    assert [k for k, p in sorted(told.items()) if p >= 0.5] == list(range(len(plain), len(plain) + len(given))), told
+
+
 def test_cross_entropy_difference_prefers_the_target(spark, odd, nothing):
     words = {True: "river boat water fish", False: "court judge trial law"}
     rows = [(k, " ".join(np.random.default_rng(k).permutation(words[k % 4 == 0].split() * 5)), k % 4 == 0) for k in range(80)]
