@@ -146,9 +146,10 @@ def pack_shard(documents: list[np.ndarray], window: int) -> list[tuple[int, int,
 
 def _vectors(documents: list[np.ndarray]) -> np.ndarray:
     """Damped counts of hashed token ids, a row for each document."""
-    lengths = [len(ids) for ids in documents]
-    place = np.repeat(np.arange(len(documents)), lengths) * FEATURES + np.concatenate(documents).astype(np.int64) % FEATURES
-    return np.log(np.bincount(place, minlength=len(documents) * FEATURES).astype(np.float32) + 1).reshape(-1, FEATURES)
+    out = np.empty((len(documents), FEATURES), dtype=np.float32)
+    for row, ids in zip(out, documents):
+        row[:] = np.bincount(ids.astype(np.int64) % FEATURES, minlength=FEATURES)
+    return np.log1p(out, out=out)
 
 
 class TopicTree:
@@ -159,7 +160,7 @@ class TopicTree:
 
     def __init__(self, sample: list[np.ndarray]):
         vectors = _vectors(sample)
-        self.idf = np.log((len(sample) + 1) / ((vectors > 0).sum(axis=0) + 1)).astype(np.float32)
+        self.idf = np.log((len(sample) + 1) / (np.count_nonzero(vectors, axis=0) + 1)).astype(np.float32)
         vectors = self._scaled(vectors)
         self.direction = np.zeros((2 ** (LEVELS + 1) - 1, FEATURES), dtype=np.float32)
         self.middle = np.zeros(len(self.direction), dtype=np.float32)
@@ -167,19 +168,23 @@ class TopicTree:
         for node in range(len(self.direction)):
             rows = parts.pop(node)
             if len(rows) > 1:
-                part = vectors[rows] - vectors[rows].mean(axis=0)
-                along = part[np.argmax((part ** 2).sum(axis=1))]
+                part = vectors[rows]
+                part -= part.mean(axis=0)
+                along = part[np.argmax(np.einsum("ij,ij->i", part, part))]
                 for _ in range(12):
                     along = part.T @ (part @ along)
                     along /= max(float(np.linalg.norm(along)), 1e-12)
                 self.direction[node] = along
+                del part
             at = vectors[rows] @ self.direction[node]
             self.middle[node] = np.median(at) if len(rows) else 0
             parts[2 * node + 1], parts[2 * node + 2] = rows[at <= self.middle[node]], rows[at > self.middle[node]]
 
     def _scaled(self, vectors: np.ndarray) -> np.ndarray:
-        vectors = vectors * self.idf
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        """The given vectors, weighted and of length 1; they are changed in place."""
+        vectors *= self.idf
+        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None], 1e-12)
+        return vectors
 
     def places(self, documents: list[np.ndarray]) -> np.ndarray:
         """The leaf of each document, with its place there as the fraction."""
