@@ -13,6 +13,7 @@ window of a shard can stay open.
 from __future__ import annotations
 
 import base64
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -211,8 +212,15 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end_id: int = 0) -> Da
     salt = F.xxhash64("doc_id", "text")
     short = F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES
     sample = (docs.where(short & (F.pmod(salt, F.lit(max(1, rows // SAMPLE))) == 0)).select(salt.alias("salt"), "text")
-              .orderBy("salt").limit(2 * SAMPLE).toPandas())
-    tree = spark.sparkContext.broadcast(TopicTree([np.array([*token_ids(t, ranks), end_id]) for t in sample["text"]]) if len(sample) else None)
+              .orderBy("salt").limit(2 * SAMPLE))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The sample is bounded, so a single task learns from it, away from the driver."""
+        ids = [np.array([*token_ids(t, ranks), end_id]) for batch in batches for t in batch["text"]]
+        yield pd.DataFrame({"tree": [pickle.dumps(TopicTree(ids))] if ids else []})
+
+    learnt = sample.mapInPandas(learn, "tree binary").first()
+    tree = spark.sparkContext.broadcast(pickle.loads(learnt["tree"]) if learnt else None)
 
     @F.pandas_udf("ids binary, place double")
     def encoded(texts: pd.Series) -> pd.DataFrame:
