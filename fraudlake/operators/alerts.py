@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlake.operators.quantiles import exact_quantiles
+from fraudlake.session import shared_dir
+
 ENVELOPE_SCHEMA = "struct<Records: array<struct<Sns: struct<Message: string>>>>"
 MESSAGE_SCHEMA = "struct<event_type: string, details: map<string, string>>"
 
@@ -101,3 +104,46 @@ def state_changes(fired: DataFrame, periods: int, seconds: int, newest: dt.datet
         "alarm_name", F.lit("OK").alias("state"), F.timestamp_seconds(F.unix_seconds("last_end") + seconds).alias("event_ts"),
         start, F.lit(None).cast("double").alias("value"))
     return on.unionByName(off)
+
+
+def incidents(changes: DataFrame) -> DataFrame:
+    """Alarms from their first breach (``incident_start``) until recovery
+    (``incident_end``, NULL while still on), from the rows of ``state_changes``."""
+    on = changes.where("state = 'ALARM'").select("alarm_name", F.col("run_start").alias("incident_start"))
+    off = changes.where("state = 'OK'").select("alarm_name", F.col("run_start").alias("incident_start"), F.col("event_ts").alias("incident_end"))
+    return on.join(off, ["alarm_name", "incident_start"], "left")
+
+
+def in_incidents(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """``events`` (with ``ts``), each once per incident that it falls into.
+    ``spans`` has the hours that each incident touches, so both meet by hour."""
+    inside = F.expr("hour = event_hour AND ts >= incident_start AND (incident_end IS NULL OR ts < incident_end)")
+    return events.withColumn("event_hour", _period(F.col("ts"), 3600)).join(spans, inside)
+
+
+def incident_report(found: DataFrame, requests: DataFrame, logs: DataFrame) -> DataFrame:
+    """What the scoring service went through in each incident: its requests,
+    failures, exact median latency of good answers and different error lines, and
+    which other alarms were on at a moment of it."""
+    key = ["alarm_name", "incident_start"]
+    shared_dir(found.sparkSession)
+    found = found.checkpoint()
+    # An incident without an end reaches to the newest of all times.
+    times = [df.agg(F.max(c)).first()[0] for df, c in ((requests, "ts"), (logs, "ts"), (found, "incident_start"), (found, "incident_end"))]
+    newest = F.lit(max((t for t in times if t is not None), default=None)).cast("timestamp")
+    hours = F.sequence(_period(F.col("incident_start"), 3600), _period(F.coalesce("incident_end", newest), 3600))
+    spans = found.withColumn("hour", F.explode(hours))
+    served = in_incidents(spans, requests.select("ts", "status_code", "latency_ms"))
+    counts = served.groupBy(key).agg(F.count(F.lit(1)).alias("request_count"), F.count_if(F.col("status_code") != 200).alias("failed_count"))
+    good = served.where("status_code = 200 AND latency_ms IS NOT NULL AND NOT isnan(latency_ms)").select(*key, "latency_ms")
+    medians = exact_quantiles(good, key, "latency_ms", [0.5]).select(*key, F.col("quantile").alias("median_latency_ms"))
+    errors = in_incidents(spans, logs.where("level = 'ERROR'").distinct()).groupBy(key).agg(F.count(F.lit(1)).alias("error_lines"))
+    other = spans.select("hour", F.col("alarm_name").alias("other"), F.col("incident_start").alias("start"), F.col("incident_end").alias("end"))
+    together = F.expr("alarm_name != other AND (incident_end IS NULL OR start < incident_end) AND (end IS NULL OR incident_start < end)")
+    others = (spans.join(other, "hour").where(together).groupBy(key).agg(F.sort_array(F.collect_set("other")).alias("other_alarms")))
+    report = found
+    for part in (counts, medians, errors, others):
+        report = report.join(part, key, "left")
+    none = F.array().cast("array<string>")
+    return report.select(*key, "incident_end", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("request_count", "failed_count")],
+                         "median_latency_ms", F.coalesce("error_lines", F.lit(0)).alias("error_lines"), F.coalesce("other_alarms", none).alias("other_alarms"))

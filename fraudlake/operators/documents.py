@@ -28,6 +28,10 @@ ENTITY_PATTERNS = {
 }
 ENTITY_REGEX = "|".join(f"(?:{p})" for p in ENTITY_PATTERNS.values())
 
+# A card number in its parts, to keep what stands between them and the last four digits.
+CARD_PARTS = r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}([ -]?)[0-9]{4}([ -]?[0-9]{4})(?![0-9])"
+ADDRESS_PARTS = r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9.-]+\.[A-Za-z]{2,})"
+
 LETTER_RUN = r"\p{L}+"
 
 TRANSCRIPT_SCHEMA = "struct<results: struct<transcripts: array<struct<transcript: string>>>, status: string>"
@@ -207,6 +211,18 @@ def text_entities(texts: DataFrame) -> DataFrame:
                     F.col("m.entity_type").alias("entity_type"), F.col("m.mention").alias("mention")))
 
 
+def mask_card_data(texts: DataFrame) -> DataFrame:
+    """Texts that are safe to share: card numbers show only their last four
+    digits, then e-mail addresses only what follows their name.
+
+    ``texts`` has source, source_id and text; every text gets a row with the
+    number of cards and addresses masked in it."""
+    cards = texts.select("source", "source_id", F.regexp_count("text", F.lit(CARD_PARTS)).cast("long").alias("card_count"),
+                         F.regexp_replace("text", CARD_PARTS, "XXXX$1XXXX$2XXXX$3").alias("text"))
+    return cards.select("source", "source_id", F.regexp_replace("text", ADDRESS_PARTS, "***$1").alias("masked_text"), "card_count",
+                        F.regexp_count("text", F.lit(ADDRESS_PARTS)).cast("long").alias("email_count"))
+
+
 def key_phrases(texts: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` word pairs of each text by tf * ln(N / df) over the corpus,
     ties by phrase.  Term and document frequencies are two aggregations

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.time import micros, utc_date
+from fraudlake.operators.graph import component_labels
 from fraudlake.operators.quantiles import exact_quantiles
+from fraudlake.operators.windows import time_sliced
 from fraudlake.session import shared_dir
 
 DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 
 
 def points_of_compromise(tx: DataFrame, days: int = 30) -> DataFrame:
@@ -115,3 +118,55 @@ def restatements(daily: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("event_date").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
     return changes.select("event_date", "report_date", F.sum("transactions_change").over(so_far).alias("total_transactions"),
                           F.sum("fraud_change").over(so_far).alias("fraud_count"), "transactions_change", "fraud_change")
+
+
+def fraud_cases(frauds: DataFrame, devices: DataFrame, hours: int = 24) -> DataFrame:
+    """Frauds grouped into cases: those on the same card, customer or device at
+    most ``hours`` apart belong together, and so do chains of them.
+
+    ``frauds`` has a unique ``transaction_id``, ``ts``, ``card_id``,
+    ``customer_id`` and ``amount``; ``devices`` has ``transaction_id`` and
+    ``device_id``.  Frauds of one key are first counted into slots of ``hours``:
+    a slot's frauds are all linked, and two neighbouring slots are if the last of
+    the one and the first of the other are.  So a key with very many frauds is
+    never sorted in one task, and no pairs are formed."""
+    shared_dir(frauds.sparkSession)
+    span = hours * HOUR_MICROS
+    frauds = frauds.select("transaction_id", "ts", "card_id", "customer_id", "amount").checkpoint()
+    at = frauds.withColumn("at", micros("ts"))
+    owners = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in ("card_id", "customer_id")]))
+    used = devices.select("transaction_id", F.struct(F.lit("device_id").alias("kind"), F.col("device_id").alias("value")).alias("key")).distinct()
+    keys = (at.select("transaction_id", "at", owners.alias("key")).unionByName(at.select("transaction_id", "at").join(used, "transaction_id"))
+            .where("key.value IS NOT NULL").withColumn("slot", F.floor(F.col("at") / span)))
+    in_time = Window.partitionBy("key").orderBy("slot")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_time) > span, F.lit(True))
+    chains = (keys.groupBy("key", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+              .withColumn("starts", starts.cast("int")).select("key", "slot", F.sum("starts").over(in_time).alias("chain")))
+    links = keys.join(chains, ["key", "slot"]).select("transaction_id", F.struct("key", "chain").alias("chain"))
+    labels = component_labels(links, "transaction_id", "chain")
+    members = frauds.join(labels, "transaction_id", "left").withColumn("case_id", F.coalesce("label", "transaction_id"))
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    cases = members.groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("case_size"), F.min("ts").alias("case_start"), F.max("ts").alias("case_end"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("case_amount"))
+    return members.select("transaction_id", "case_id").join(cases, "case_id").select("transaction_id", *cases.columns)
+
+
+def impossible_travel(tx: DataFrame, merchants: DataFrame, max_hours: float = 2) -> DataFrame:
+    """Purchases in another country than the card's purchase just before, at most
+    ``max_hours`` earlier.
+
+    ``merchants`` is the history of merchant versions: where a merchant was at
+    the time of the purchase counts.  The country is what follows the last comma
+    of a location; purchases without one are passed over."""
+    country = F.upper(F.trim(F.substring_index("location", ",", -1)))
+    places = (merchants.where(F.col("location").contains(",")).withColumn("country", country).where("country != ''")
+              .select(F.col("merchant_id").alias("seller"), "valid_from", "valid_to", "country"))
+    then = F.expr("merchant_id = seller AND ts >= valid_from AND (valid_to IS NULL OR ts < valid_to)")
+    located = tx.where("card_id IS NOT NULL").join(places, then).select("transaction_id", "card_id", "ts", "country")
+    span = int(max_hours * HOUR_MICROS)
+    before = F.lag(F.struct("transaction_id", "ts", "country", "_t")).over(Window.partitionBy("card_id", "_slice").orderBy("_t", "transaction_id"))
+    return (time_sliced(located, "ts", max(span, HOUR_MICROS)).withColumn("before", before)
+            .where(F.col("_own") & (F.col("country") != F.col("before.country")) & (F.col("_t") - F.col("before._t") <= span))
+            .select("transaction_id", "card_id", "ts", "country", F.col("before.transaction_id").alias("previous_transaction_id"),
+                    F.col("before.ts").alias("previous_ts"), F.col("before.country").alias("previous_country")))

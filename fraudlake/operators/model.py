@@ -10,6 +10,7 @@ artefact scores tables and streams.
 from __future__ import annotations
 
 import json
+from math import factorial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -213,6 +214,38 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -
         "threshold": F.lit(threshold), "is_fraud": F.col("fraud_probability") > threshold})
 
 
+def explain_scores(model: PipelineModel, rows: DataFrame, means: dict[str, float]) -> DataFrame:
+    """How far each feature moved the fraud probability of each row.
+
+    ``rows`` has a unique ``transaction_id`` and the features.  A row is scored
+    with every subset of its features, the others at their ``means``.  A
+    feature's ``contribution`` is its Shapley value: what it adds to the
+    probability, averaged over all orders in which the features can join.  The
+    contributions of a row add up to ``fraud_probability - base_probability``,
+    the latter being the probability at the means."""
+    n = len(FEATURES)
+    subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** n - 1))).alias("subset")
+
+    def has(i: int) -> Column:
+        return F.col("subset").bitwiseAND(1 << i) != 0
+
+    mixed = rows.select("transaction_id", *[F.col(c).cast("double").alias(f"own_{c}") for c in FEATURES], subset)
+    mixed = mixed.withColumns({c: F.when(has(i), F.col(f"own_{c}")).otherwise(F.lit(means[c])) for i, c in enumerate(FEATURES)})
+    # The share of orders in which exactly k given features come before another one.
+    shares = F.array(*[F.lit(factorial(k) * factorial(n - k - 1) / factorial(n)) for k in range(n)])
+    size = F.bit_count("subset")
+    joined, absent = F.get(shares, size - 1), F.get(shares, size)
+    p = F.col("fraud_probability")
+    scored = score(model, mixed).groupBy("transaction_id").agg(
+        *[F.first(f"own_{c}").alias(c) for c in FEATURES],
+        *[F.sum(F.when(has(i), joined * p).otherwise(-absent * p)).alias(f"gain_{c}") for i, c in enumerate(FEATURES)],
+        F.max(F.when(F.col("subset") == 2 ** n - 1, p)).alias("fraud_probability"),
+        F.max(F.when(F.col("subset") == 0, p)).alias("base_probability"))
+    gains = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("feature_value"), F.col(f"gain_{c}").alias("contribution"))
+                               for c in FEATURES]))
+    return scored.select("transaction_id", gains, "fraud_probability", "base_probability")
+
+
 def features_json() -> Column:
     """The five unscaled features as a JSON object, NULLs written out."""
     return F.to_json(F.struct(*FEATURES), {"ignoreNullFields": "false"})

@@ -36,10 +36,9 @@ def _t(ts: str = "ts") -> Column:
 def time_sliced(df: DataFrame, ts: str, span_us: int) -> DataFrame:
     """Rows with ``_slice`` and ``_own``: each row once in its own slice
     (``_own`` true) and once as context in the following slice."""
-    t = _t(ts)
-    own = df.withColumns({"_t": t, "_slice": F.floor(t / span_us), "_own": F.lit(True)})
-    ctx = own.withColumns({"_slice": F.col("_slice") + 1, "_own": F.lit(False)})
-    return own.unionByName(ctx)
+    own = F.floor(F.col("_t") / span_us)
+    copies = df.withColumn("_t", _t(ts)).select("*", F.posexplode(F.array(own, own + 1)).alias("_copy", "_slice"))
+    return copies.withColumn("_own", F.col("_copy") == 0).drop("_copy")
 
 
 def trailing_window(keys: list[str], lo_us: int, hi_us: int = -1):

@@ -66,6 +66,12 @@ def threshold_alarm_state(spark: SparkSession, root: str, out: str | None = None
     return changes
 
 
+def incident_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What the scoring service went through during each monitoring alarm."""
+    found = alerts.incidents(threshold_alarm_state(spark, root, out))
+    return alerts.incident_report(found, read_table(spark, root, "scoring_requests"), read_table(spark, root, "app_logs"))
+
+
 THRESHOLD_ALARMS_SQL = """
 WITH stats AS (
   SELECT 'high_risk_alerts' AS alarm_name, 300 AS secs, 5 AS runs, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS p,
@@ -101,3 +107,18 @@ UNION ALL SELECT alarm_name, 'OK', period_end + len,
   (SELECT max(e.period_start - e.before * e.len) FROM e WHERE e.alarm_name = o.alarm_name AND e.period_start <= o.period_start),
   NULL FROM o
 """
+
+INCIDENT_REPORT_SQL = "WITH state AS (" + THRESHOLD_ALARM_STATE_SQL + """),
+i AS (SELECT a.alarm_name, a.run_start AS s, o.event_ts AS e FROM state a
+      LEFT JOIN state o ON o.state = 'OK' AND o.alarm_name = a.alarm_name AND o.run_start = a.run_start WHERE a.state = 'ALARM'),
+r AS (SELECT alarm_name, s, count(*) AS request_count, count(*) FILTER (WHERE status_code <> 200) AS failed_count,
+        median(latency_ms) FILTER (WHERE status_code = 200 AND NOT isnan(latency_ms)) AS median_latency_ms
+      FROM i JOIN scoring_requests q ON q.ts >= s AND (e IS NULL OR q.ts < e) GROUP BY 1, 2),
+l AS (SELECT alarm_name, s, count(*) AS error_lines FROM i
+      JOIN (SELECT DISTINCT * FROM app_logs WHERE level = 'ERROR') g ON g.ts >= s AND (e IS NULL OR g.ts < e) GROUP BY 1, 2),
+o AS (SELECT i.alarm_name, i.s, list_sort(list(DISTINCT j.alarm_name)) AS other_alarms FROM i
+      JOIN i j ON j.alarm_name <> i.alarm_name AND (i.e IS NULL OR j.s < i.e) AND (j.e IS NULL OR i.s < j.e) GROUP BY 1, 2)
+SELECT alarm_name, s AS incident_start, e AS incident_end, coalesce(request_count, 0) AS request_count, coalesce(failed_count, 0) AS failed_count,
+  median_latency_ms, coalesce(error_lines, 0) AS error_lines, coalesce(other_alarms, []) AS other_alarms
+FROM i LEFT JOIN r USING (alarm_name, s) LEFT JOIN l USING (alarm_name, s) LEFT JOIN o USING (alarm_name, s)
+"""

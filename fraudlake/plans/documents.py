@@ -144,6 +144,11 @@ def call_report(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return _write_reports(named, f"{out}/call_reports").select(report.columns)
 
 
+def mask_card_data(spark: SparkSession, root: str) -> DataFrame:
+    """Document and call texts with card numbers and e-mail addresses masked."""
+    return docs_ops.mask_card_data(corpus(spark, root))
+
+
 DOCUMENT_TEXT_SQL = """
 SELECT doc_id, coalesce(array_to_string(list_transform(
          list_filter(blocks, lambda b: b.BlockType = 'LINE' AND b.Text IS NOT NULL), lambda b: b.Text), ' '), '') AS text

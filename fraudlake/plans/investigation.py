@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.operators import investigation
-from fraudlake.operators.current import current_transactions
+from fraudlake.operators.current import current_transactions, merchant_history
 from fraudlake.plans.current import commit_version, merge_versioned
 from fraudlake.plans.features import CURRENT_TRANSACTIONS_CTE, device_pairs
 from fraudlake.session import run_dir
@@ -95,3 +95,42 @@ SELECT event_date, report_date, total AS total_transactions, fraud AS fraud_coun
   dt AS transactions_change, df AS fraud_change
 FROM c WHERE dt <> 0 OR df <> 0
 """
+
+
+def fraud_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Frauds grouped into investigation cases by card, customer and device."""
+    tx = current_transactions(read_table(spark, root, "card_txns"), ["ts", "amount", "is_fraud", "customer_id", "card_id"])
+    return investigation.fraud_cases(tx.where("is_fraud = 1 AND ts IS NOT NULL"), read_table(spark, root, "txn_identity"))
+
+
+FRAUD_CASES_SQL = "WITH RECURSIVE " + CURRENT_TRANSACTIONS_CTE + """,
+f AS (SELECT transaction_id, ts, card_id, customer_id, amount FROM cur WHERE is_fraud = 1 AND ts IS NOT NULL),
+k AS (SELECT transaction_id, ts, 'card ' || card_id AS k FROM f WHERE card_id IS NOT NULL
+      UNION ALL SELECT transaction_id, ts, 'customer ' || customer_id FROM f WHERE customer_id IS NOT NULL
+      UNION ALL SELECT transaction_id, ts, 'device ' || device_id FROM f JOIN txn_identity USING (transaction_id) WHERE device_id IS NOT NULL),
+e AS (SELECT DISTINCT a.transaction_id AS x, b.transaction_id AS y FROM k a JOIN k b ON a.k = b.k
+      AND b.ts BETWEEN a.ts - INTERVAL 24 HOUR AND a.ts + INTERVAL 24 HOUR),
+reach(x, y) AS (SELECT transaction_id, transaction_id FROM f UNION SELECT reach.x, e.y FROM reach JOIN e ON e.x = reach.y),
+c AS (SELECT x AS transaction_id, min(y) AS case_id FROM reach GROUP BY x)
+SELECT transaction_id, case_id, count(*) OVER w AS case_size, min(ts) OVER w AS case_start, max(ts) OVER w AS case_end,
+  coalesce(sum(CASE WHEN NOT isnan(amount) THEN amount END) OVER w, 0) AS case_amount
+FROM f JOIN c USING (transaction_id) WINDOW w AS (PARTITION BY case_id)
+"""
+
+
+def impossible_travel(spark: SparkSession, root: str, max_hours: float = 2) -> DataFrame:
+    """Cards used in two countries within ``max_hours``."""
+    tx = current_transactions(read_table(spark, root, "card_txns"), ["ts", "merchant_id", "card_id"])
+    return investigation.impossible_travel(tx, merchant_history(read_table(spark, root, "merchant_feed")), max_hours)
+
+
+IMPOSSIBLE_TRAVEL_SQL = "WITH " + CURRENT_TRANSACTIONS_CTE + """,
+v AS (SELECT merchant_id, location, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY merchant_id ORDER BY updated_at) AS valid_to
+      FROM (SELECT DISTINCT * FROM merchant_feed)),
+t AS (SELECT transaction_id, card_id, ts, upper(trim(regexp_extract(location, ',([^,]*)$', 1), ' ')) AS country
+      FROM cur JOIN v ON v.merchant_id = cur.merchant_id AND ts >= valid_from AND (valid_to IS NULL OR ts < valid_to)
+      WHERE card_id IS NOT NULL AND contains(location, ',')),
+p AS (SELECT *, lag(transaction_id) OVER w AS previous_transaction_id, lag(ts) OVER w AS previous_ts, lag(country) OVER w AS previous_country
+      FROM t WHERE country <> '' WINDOW w AS (PARTITION BY card_id ORDER BY ts, transaction_id))
+SELECT * FROM p WHERE country <> previous_country AND ts <= previous_ts + INTERVAL 2 HOUR
+"""

@@ -115,6 +115,16 @@ def load_or_train(spark: SparkSession, root: str) -> tuple[PipelineModel, dict]:
     return PipelineModel.load(f"{path}/pipeline/{meta['model_version']}"), meta
 
 
+def explain_fraud_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature raised or lowered the probability of every
+    transaction that the saved model takes for fraud."""
+    model, _ = load_or_train(spark, root)
+    table = training_split(spark, root)
+    means = table.where(~F.col("is_validation")).agg(*[F.avg(c).alias(c) for c in m.FEATURES]).first().asDict()
+    flagged = m.score(model, table).where("is_fraud")
+    return m.explain_scores(model, flagged.select("transaction_id", *m.FEATURES), means)
+
+
 def train_fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train, validate and save the classifier; one summary row."""
     meta = train_and_save(spark, root, artefact_dir(spark, root))

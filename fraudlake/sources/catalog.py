@@ -63,10 +63,39 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
     return spark.sql(query, args=args)
 
 
+# Types that a column can grow through while files of the narrower ones stay readable.
+WIDENING = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+
+
+def widens(old: str, new: str) -> bool:
+    return any(old in chain and new in chain and chain.index(old) < chain.index(new) for chain in WIDENING)
+
+
+def redefine_columns(spark: SparkSession, table: str, types: dict[str, str]) -> None:
+    """Give columns of an external table new types.  Spark can't alter a type in
+    place, so the table's definition is dropped and made again over the same
+    files, which are not touched; a query that starts in between fails."""
+    columns = spark.catalog.listColumns(table)
+    location = next(r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {quote(table)}").collect() if r["col_name"] == "Location")
+    defined = ", ".join(f"`{c.name}` {types.get(c.name, c.dataType)}" for c in columns)
+    parts = ", ".join(f"`{c.name}`" for c in columns if c.isPartition)
+    spark.sql(f"DROP TABLE {quote(table)}")
+    spark.sql(f"CREATE TABLE {quote(table)} ({defined}) USING parquet {f'PARTITIONED BY ({parts})' if parts else ''} LOCATION '{location}'")
+    add_partitions(spark, table)
+
+
+def is_external(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.getTable(table).tableType == "EXTERNAL"
+
+
 def discover_schema(spark: SparkSession, table: str, files: DataFrame) -> DataFrame:
-    """Compare landed files with a catalog table: columns only in the files are
-    added to the table, columns only in the table are reported as deleted but
-    kept.  Partition folders that the catalog lacks are added to a partitioned
+    """Bring a catalog table up to date with landed files.
+
+    Columns only in the files are added to the table, and a column whose type is
+    wider in the files gets that type for all rows.  Columns only in the table are
+    reported as deleted but kept, and a narrower type changes nothing.  Types that
+    don't widen into each other, or are wider but in a managed table, are reported
+    only.  Partition folders that the catalog lacks are added to a partitioned
     table.  Returns one row per column, and per added partition, with the
     change."""
     current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
@@ -75,9 +104,15 @@ def discover_schema(spark: SparkSession, table: str, files: DataFrame) -> DataFr
     if added:
         cols = ", ".join(f"`{c}` {t}" for c, t in added)
         spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({cols})")
+    changed = {c: t for c, t in landed.items() if c in current and current[c] != t}
+    widened = {c: t for c, t in changed.items() if widens(current[c], t)} if is_external(spark, table) else {}
+    if widened:
+        redefine_columns(spark, table, widened)
+    kinds = {c: "widened" if c in widened else "narrower_in_files" if widens(t, current[c]) else "type_changed_not_applied"
+             for c, t in changed.items()}
     rows = ([(c, t, "added") for c, t in added]
             + [(c, t, "deleted_not_applied") for c, t in current.items() if c not in landed]
-            + [(c, t, "type_changed_not_applied") for c, t in landed.items() if c in current and current[c] != t]
+            + [(c, t, kinds[c]) for c, t in changed.items()]
             + [(c, t, "unchanged") for c, t in landed.items() if current.get(c) == t])
     rows += [(p, "partition", "added") for p in add_partitions(spark, table)]
     return spark.createDataFrame(rows, "column_name string, data_type string, change string")

@@ -194,3 +194,18 @@ def test_validate_id_documents(spark, small, doc_rows):
         mean = sum((f["Confidence"] or 0.0) for f in faces) / max(1, len(faces))
         want.append((r["doc_id"], not issues, issues, ((r["pages"] or 0) + mean) / 2))
     assert_same_rows(got, pd.DataFrame(want, columns=list(got.columns)))
+
+
+def test_masked_texts_match_plain_python(spark, small):
+    texts = plans.corpus(spark, small)
+    made_up = [("call", -1, "Pay 4000-1234 56789012 or 40001234567890123."), ("call", -2, "4000123456789012@mail.example.org"), ("call", -3, ""),
+               ("call", -4, "4000 1234 5678 9012, 4000123456789012 Ärger")]  # made up for this test
+    rows = texts.unionByName(spark.createDataFrame(made_up, texts.schema)).collect()
+    want = {}
+    for r in rows:
+        text, cards = re.subn(ops.ENTITY_PATTERNS["CARD"], lambda m: re.sub("[0-9]", "X", m[0][:-4]) + m[0][-4:], r["text"])
+        text, addresses = re.subn(ops.ENTITY_PATTERNS["EMAIL"], lambda m: "***" + m[0][m[0].index("@"):], text)
+        want[r["source"], r["source_id"]] = (text, cards, addresses)
+    got = ops.mask_card_data(spark.createDataFrame(rows, texts.schema)).collect()
+    assert {(r["source"], r["source_id"]): (r["masked_text"], r["card_count"], r["email_count"]) for r in got} == want
+    assert want["call", -2] == ("***@mail.example.org", 1, 1)

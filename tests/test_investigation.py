@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
-from fraudlake.operators.investigation import spread_risk
+from fraudlake.operators.investigation import fraud_cases, impossible_travel, spread_risk
 from fraudlake.plans import current
 from tests.compare import assert_same_rows
 
@@ -33,3 +35,31 @@ def test_merging_the_merchant_feed_again_changes_nothing(spark, data_dir, tmp_pa
     again = current.merchant_scd2(spark, f"{data_dir}/sf0.001", str(tmp_path)).toPandas()
     assert len(first) and set(first.columns) == set(again.columns)
     assert_same_rows(again, first)
+
+
+HOUR = dt.timedelta(hours=1)
+START = dt.datetime(2024, 1, 1, 23)
+
+
+def test_cases_follow_chains_over_cards_customers_and_devices(spark):
+    rows = [("b", START, "c1", None, 5.0), ("a", START + 24 * HOUR, "c1", "u1", float("nan")),  # exactly a day apart
+            ("c", START + 30 * HOUR, None, "u1", 2.0), ("d", START + 30 * HOUR, "c2", None, None),
+            ("e", START + 50 * HOUR, "c3", None, 1.0), ("f", START + 75 * HOUR, "c3", None, 1.0)]  # over a day apart
+    frauds = spark.createDataFrame(rows, "transaction_id string, ts timestamp, card_id string, customer_id string, amount double")
+    devices = spark.createDataFrame([("c", "d1"), ("d", "d1"), ("d", "d1"), ("e", None), ("unknown", "d1")], "transaction_id string, device_id string")
+    got = {r["transaction_id"]: (r["case_id"], r["case_size"], r["case_amount"]) for r in fraud_cases(frauds, devices).collect()}
+    assert got == dict.fromkeys("abcd", ("a", 4, 7.0)) | {"e": ("e", 1, 1.0), "f": ("f", 1, 1.0)}
+    assert fraud_cases(frauds.limit(0), devices).count() == 0
+
+
+def test_travel_counts_where_the_merchant_was_then(spark):
+    moved = START + 5 * HOUR
+    merchants = spark.createDataFrame(
+        [("m1", "Lyon, fr ", START, moved), ("m1", "Turin, IT", moved, None), ("m2", "Nice, FR", START, None), ("m3", "nowhere", START, None)],
+        "merchant_id string, location string, valid_from timestamp, valid_to timestamp")
+    tx = spark.createDataFrame(
+        [("a", "c", START, "m1"), ("b", "c", START + HOUR, "m2"), ("x", "c", moved - HOUR / 2, "m3"), ("d", "c", moved - HOUR / 2, "m2"),
+         ("e", "c", moved + 1.5 * HOUR, "m1"), ("f", "c", moved + 4 * HOUR, "m2"), ("g", None, moved + 4 * HOUR, "m1")],
+        "transaction_id string, card_id string, ts timestamp, merchant_id string")
+    got = [(r["transaction_id"], r["country"], r["previous_transaction_id"], r["previous_country"]) for r in impossible_travel(tx, merchants).collect()]
+    assert got == [("e", "IT", "d", "FR")]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
 from fraudlake.operators import model as m
@@ -67,3 +70,31 @@ def test_ensemble_validation_auc(spark, small, table):
     ens = pm.ensemble_score(spark, small)
     val = ens.join(table.select("transaction_id", "is_validation", "label"), "transaction_id").where("is_validation")
     assert auc(val.withColumn("_y", F.col("label") == 1.0), [], "fraud_probability", "_y").first()["auc"] >= 0.65
+
+
+def test_contributions_match_all_orders_of_features(spark):
+    """A made-up model of products and thresholds, so that features depend on each other."""
+    formula = "(amount * hour / 50 + CASE WHEN day_of_week > 3 THEN merchant_risk_score ELSE customer_risk_score END) / 2"
+    stages = [SQLTransformer(statement=f"SELECT *, {formula} AS fraud, 1 - {formula} AS fine FROM __THIS__"),
+              VectorAssembler(inputCols=["fine", "fraud"], outputCol="probability")]
+    rows = [("a", 2.0, 20, 5, 0.3, 0.1), ("b", 0.5, 3, 1, 0.9, 0.2), ("c", 2.0, 20, 5, 0.3, 0.1)]
+    means = dict(zip(m.FEATURES, (1.0, 12.0, 3.5, 0.2, 0.4)))
+    table = spark.createDataFrame(rows, "transaction_id string, amount double, hour int, day_of_week int, merchant_risk_score double, customer_risk_score double")
+    got = {(r["transaction_id"], r["feature"]): r for r in m.explain_scores(PipelineModel(stages), table, means).collect()}
+
+    def value(x):
+        return (x["amount"] * x["hour"] / 50 + (x["merchant_risk_score"] if x["day_of_week"] > 3 else x["customer_risk_score"])) / 2
+
+    for name, *own in rows:
+        own, gains = dict(zip(m.FEATURES, own)), dict.fromkeys(m.FEATURES, 0.0)
+        for order in permutations(m.FEATURES):
+            x = dict(means)
+            for f in order:
+                before = value(x)
+                x[f] = own[f]
+                gains[f] += (value(x) - before) / 120
+        for f in m.FEATURES:
+            r = got[name, f]
+            assert np.allclose([r["contribution"], r["feature_value"], r["fraud_probability"], r["base_probability"]],
+                               [gains[f], own[f], value(own), value(means)])
+    assert len(got) == 15
