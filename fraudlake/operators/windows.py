@@ -10,8 +10,8 @@ job.  Two layouts avoid that:
   the trailing frame, and a hot key is spread over as many tasks as it has
   slices.  Cost: each row is shuffled twice.
 * **Bucketed prefix sums** for frames that reach back to the beginning
-  (running totals): totals per (key, day) are accumulated on that small table,
-  and only the current day is scanned row by row.
+  (running totals): totals are accumulated per day, within a day per minute, and
+  only the current minute is scanned row by row.
 
 All frames order by epoch microseconds, so "strictly earlier" is the range
 frame ending at -1 microsecond and rows at the same instant never see each
@@ -27,6 +27,7 @@ from fraudlake.functions.numeric import is_fraud_flag, usable_amount
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 DAY = MICROS_PER_DAY
+MINUTE = 60 * 1_000_000
 
 
 def _t(ts: str = "ts") -> Column:
@@ -89,26 +90,45 @@ def apply_fraud_rules(current: DataFrame, cap: float = 10_000.0, min_gap_seconds
                           anomaly.alias("rule_anomaly"), (limit | velocity | anomaly).alias("flagged"))
 
 
+def _sums_before_buckets(totals: DataFrame, keys: list[str], values: list[str], widths: tuple[int, ...]) -> DataFrame:
+    """For each bucket ``_b`` of the last of ``widths``, the sums (``_pre_...``)
+    of ``values`` over all earlier buckets of its key.
+
+    Only buckets inside the same wider one are added up in order; what lies before
+    that comes from the totals of the wider buckets, in the same way."""
+    *wider, width = widths
+    part = [F.floor(F.col("_b") * width / wider[-1]).alias("_wide")] if wider else [F.lit(0).alias("_wide")]
+    inside = totals.select("*", *part)
+    earlier = Window.partitionBy(*keys, "_wide").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = inside.select(*keys, "_wide", "_b", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_pre_{v}") for v in values])
+    if not wider:
+        return sums.drop("_wide")
+    wide = inside.groupBy(*keys, F.col("_wide").alias("_b")).agg(*[F.sum(v).alias(v) for v in values])
+    before = _sums_before_buckets(wide, keys, values, tuple(wider)).alias("wide")
+    s = sums.alias("s")
+    joined = s.join(before, [F.col(f"s.{k}").eqNullSafe(F.col(f"wide.{k}")) for k in keys] + [F.col("s._wide") == F.col("wide._b")])
+    return joined.select(*[F.col(f"s.{k}").alias(k) for k in keys], F.col("s._b").alias("_b"),
+                         *[(F.col(f"s._pre_{v}") + F.col(f"wide._pre_{v}")).alias(f"_pre_{v}") for v in values])
+
+
 def prefix_sums_before(events: DataFrame, queries: DataFrame, keys: list[str], values: list[str],
-                       bucket_us: int = DAY) -> DataFrame:
+                       widths_us: tuple[int, ...] = (DAY, MINUTE)) -> DataFrame:
     """For each query row (``keys``, ``_t`` and any other columns), the sums of
     event ``values`` over events of the same key with ``_t`` strictly before
     the query's ``_t``.
 
-    Totals per (key, bucket) are accumulated over buckets on a small table;
-    only events inside the query's own bucket are scanned in a window, so a
-    hot key is spread over one task per bucket.
+    Totals per key are accumulated over buckets of ``widths_us``, each width
+    within the one before it; only events inside the query's own smallest bucket
+    are scanned row by row.  So a hot key is spread over one task per minute, and
+    no task orders more than the buckets of one wider bucket.
     """
-    b = F.floor(F.col("_t") / bucket_us)
+    b = F.floor(F.col("_t") / widths_us[-1])
     ev = events.select(*keys, "_t", *values).withColumn("_b", b)
     qs = queries.withColumn("_b", b)
     zeros = [F.lit(0).cast("long").alias(v) for v in values]
-    per_bucket = (ev.groupBy(*keys, "_b").agg(*[F.sum(v).alias(v) for v in values])
-                  .unionByName(qs.select(*keys, "_b", *zeros).distinct())
+    per_bucket = (ev.select(*keys, "_b", *values).unionByName(qs.select(*keys, "_b", *zeros))
                   .groupBy(*keys, "_b").agg(*[F.sum(v).alias(v) for v in values]))
-    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(*keys, "_b", *[F.coalesce(F.sum(v).over(wb), F.lit(0)).alias(f"_pre_{v}")
-                                              for v in values])
+    before = _sums_before_buckets(per_bucket, keys, values, widths_us)
     qcols = [c for c in qs.columns if c not in keys + ["_t", "_b"]]
     tagged = (ev.select(*keys, "_t", "_b", *values, F.lit(False).alias("_q"),
                         *[F.lit(None).cast(qs.schema[c].dataType).alias(c) for c in qcols])
