@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.operators import documents as docs_ops
 from fraudlake.session import run_dir
+from fraudlake.sources.sinks import write_named_files
 from fraudlake.sources.tables import read_table
 
 
@@ -91,7 +92,7 @@ ENTITY_LIST_TYPE = "array<struct<type:string,mention:string>>"
 
 def document_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One report record per document, also written as one JSON report per
-    document (a folder per report name)."""
+    document."""
     out = out or run_dir(spark, "document_report")
     d = _docs(spark, root)
     texts = corpus(spark, root)
@@ -110,16 +111,16 @@ def document_report(spark: SparkSession, root: str, out: str | None = None) -> D
                       F.coalesce("entities", F.array().cast(ENTITY_LIST_TYPE)).alias("entities"),
                       F.coalesce("key_phrases", F.array().cast("array<string>")).alias("key_phrases"),
                       "pages", "size_bytes", "report_name"))
-    return _write_reports(report, f"{out}/document_reports")
+    return _write_reports(report, "doc_id", f"{out}/document_reports")
 
 
-def _write_reports(report: DataFrame, path: str) -> DataFrame:
-    """Store the records once; write one JSON report each from what was stored
-    and return that."""
-    spark = report.sparkSession
+def _write_reports(report: DataFrame, key: str, path: str) -> DataFrame:
+    """Store the records once and return them as stored; each also becomes a JSON
+    file ``<report_name>.<key>.json``, so that equal names don't meet."""
     report.write.mode("overwrite").parquet(f"{path}_table")
-    stored = spark.read.parquet(f"{path}_table")
-    stored.repartition("report_name").write.mode("overwrite").partitionBy("report_name").json(path)
+    stored = report.sparkSession.read.parquet(f"{path}_table")
+    name = F.concat_ws(".", "report_name", key, F.lit("json"))
+    write_named_files(stored.select(name.alias("name"), F.to_json(F.struct("*")).alias("content")), path)
     return stored
 
 
@@ -141,7 +142,7 @@ def call_report(spark: SparkSession, root: str, out: str | None = None) -> DataF
         F.col("s.negative_score").alias("negative_score"),
         F.coalesce("entities", F.array().cast(ENTITY_LIST_TYPE)).alias("entities")))
     named = report.withColumn("report_name", F.substring_index("call_key", "/", -1))
-    return _write_reports(named, f"{out}/call_reports").select(report.columns)
+    return _write_reports(named, "call_id", f"{out}/call_reports").select(report.columns)
 
 
 def mask_card_data(spark: SparkSession, root: str) -> DataFrame:

@@ -100,6 +100,7 @@ def discover_schema(spark: SparkSession, table: str, files: DataFrame) -> DataFr
     change."""
     current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
     landed = {f.name: f.dataType.simpleString() for f in files.schema.fields}
+    known = set(partition_names(spark, table))
     added = [(c, t) for c, t in landed.items() if c not in current]
     if added:
         cols = ", ".join(f"`{c}` {t}" for c, t in added)
@@ -114,7 +115,8 @@ def discover_schema(spark: SparkSession, table: str, files: DataFrame) -> DataFr
             + [(c, t, "deleted_not_applied") for c, t in current.items() if c not in landed]
             + [(c, t, kinds[c]) for c, t in changed.items()]
             + [(c, t, "unchanged") for c, t in landed.items() if current.get(c) == t])
-    rows += [(p, "partition", "added") for p in add_partitions(spark, table)]
+    add_partitions(spark, table)
+    rows += [(p, "partition", "added") for p in sorted(set(partition_names(spark, table)) - known)]
     return spark.createDataFrame(rows, "column_name string, data_type string, change string")
 
 
@@ -125,13 +127,10 @@ def partition_names(spark: SparkSession, table: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
 
 
-def add_partitions(spark: SparkSession, table: str) -> list[str]:
-    """Add the table's partition folders that the catalog lacks and name them."""
-    if not any(c.isPartition for c in spark.catalog.listColumns(table)):
-        return []
-    known = set(partition_names(spark, table))
-    spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
-    return sorted(set(partition_names(spark, table)) - known)
+def add_partitions(spark: SparkSession, table: str) -> None:
+    """Add the table's partition folders that the catalog lacks."""
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
 
 
 def expire_partitions(spark: SparkSession, table: str, column: str, cutoff: dt.date) -> list[str]:

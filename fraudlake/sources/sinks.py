@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +103,26 @@ def write_json_report(df: DataFrame, root: str, name: str, run_ts: dt.datetime |
     return path
 
 
+def write_named_files(files: DataFrame, folder: str) -> int:
+    """Write one file per row of ``files`` (``name``, ``content``) into ``folder``
+    and return their number.
+
+    The tasks write the files themselves, with no folder per file and nothing for
+    the driver to move.  A repeated task writes the same files again; others in
+    the folder stay."""
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, place = fs.FileSystem.from_uri(folder)
+        store.create_dir(place)
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                with store.open_output_stream(f"{place}/{name}") as file:
+                    file.write(content.encode())
+            yield batch[["name"]]
+
+    return files.select("name", "content").mapInPandas(write, "name string").count()
+
+
 def write_quarantine(rejects: DataFrame, path: str, source: str) -> str:
     """Keep the rejected rows of ``source`` and their reasons as JSON.  A rerun
     on the same source replaces its rejects; those of other sources stay."""

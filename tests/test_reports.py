@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from fraudlake.plans import documents, model
@@ -17,7 +19,7 @@ def test_every_source_row_has_one_report_file_record(spark, data_dir, tmp_path,
     rows = {r[key]: r for r in job(spark, root, str(tmp_path)).collect()}
     written = {r[key]: r for r in spark.read.json(f"{tmp_path}/{files}").collect()}
     assert sorted(rows) == sorted(r[key] for r in read_table(spark, root, table).select(key).collect())
-    assert rows.keys() == written.keys()
+    assert rows.keys() == written.keys() and len(glob.glob(f"{tmp_path}/{files}/*.json")) == len(rows)
     text = "text" if key == "doc_id" else "transcript"
     assert all(written[k][text] == rows[k][text] and len(written[k]["entities"]) == len(rows[k]["entities"]) for k in rows)
 
