@@ -302,55 +302,3 @@ def arrival_lateness(tx: DataFrame) -> DataFrame:
     return counts.join(wide, "day", "left").select(
         "day", "deliveries", "late_over_hour", "late_over_day", "median_delay_seconds", "p99_delay_seconds",
         "max_delay_seconds")
-
-
-def card_feature_base(tx: DataFrame) -> DataFrame:
-    """One scan of the transactions reduced to (card, hour, category, merchant)
-    cells with counts, sums, extremes and the cell's own squared deviations.
-    The card, card-hour and card-category tables all derive from it."""
-    amt = usable_amount()
-    return tx.groupBy("card_id", utc_hour("ts").alias("hour"), "merchant_category", "merchant_id").agg(
-        F.count("transaction_id").alias("n_ids"), F.count(amt).alias("n"), F.sum(amt).alias("s"),
-        F.min(amt).alias("lo"), F.max(amt).alias("hi"),
-        (F.var_pop(amt) * F.count(amt)).alias("m2"))
-
-
-def _merged_std(base: DataFrame, keys: list[str]) -> DataFrame:
-    """Sample standard deviation per key from cell counts, means and squared
-    deviations (the parallel variance formula, stable for large amounts)."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys)
-    mean_all = F.sum("s").over(w) / F.sum("n").over(w)
-    cell_mean = F.col("s") / F.col("n")
-    with_dev = base.where(F.col("n") > 0).withColumn(
-        "_dev", F.coalesce(F.col("m2"), F.lit(0.0)) + F.col("n") * (cell_mean - mean_all) * (cell_mean - mean_all))
-    out = with_dev.groupBy(*keys).agg(F.sum("_dev").alias("_m2"), F.sum("n").alias("_n"))
-    return out.select(*keys, F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("std_amount"))
-
-
-def card_features_from_base(base: DataFrame) -> DataFrame:
-    """Per-card profile from the feature cells (same result as ``card_features``)."""
-    agg = base.groupBy("card_id").agg(
-        F.sum("n_ids").cast("long").alias("transaction_count"),
-        (F.sum("s") / F.sum("n")).alias("avg_amount"), F.max("hi").alias("max_amount"),
-        F.min("lo").alias("min_amount"),
-        F.count_distinct("merchant_category").alias("unique_merchant_categories"),
-        F.count_distinct("merchant_id").alias("unique_merchants"))
-    std = _merged_std(base, ["card_id"])
-    a, s = agg.alias("a"), std.alias("s")
-    joined = a.join(s, F.col("a.card_id").eqNullSafe(F.col("s.card_id")), "left")
-    return joined.select(F.col("a.card_id").alias("card_id"), "transaction_count", "avg_amount", "max_amount",
-                         "min_amount", F.col("s.std_amount").alias("std_amount"), "unique_merchant_categories",
-                         "unique_merchants")
-
-
-def card_hour_from_base(base: DataFrame) -> DataFrame:
-    return base.groupBy("card_id", "hour").agg(
-        F.sum("n_ids").cast("long").alias("transactions_in_hour"),
-        (F.sum("s") / F.sum("n")).alias("avg_amount_in_hour"))
-
-
-def card_category_from_base(base: DataFrame) -> DataFrame:
-    return base.groupBy("card_id", "merchant_category").agg(
-        F.sum("n_ids").cast("long").alias("category_transaction_count"),
-        F.sum("s").alias("category_total_amount"))

@@ -226,14 +226,3 @@ def test_identity_file_checks(spark):
     assert quality.validate_identity(spark, missing, "TransactionID").first()["status"] == "error"
     unreadable = quality.validate_identity(spark, None, "TransactionID").first()
     assert unreadable["status"] == "error" and unreadable["total_rows"] is None
-
-
-def test_feature_tables_from_cells_equal_direct_aggregates(spark, small):
-    from fraudlake.sources.tables import read_table
-    from tests.compare import assert_same_rows
-    tx = read_table(spark, small, "card_txns")
-    base = agg.card_feature_base(tx).cache()
-    assert_same_rows(agg.card_hour_from_base(base).toPandas(), agg.card_hour_features(tx).toPandas(), tol=1e-9)
-    assert_same_rows(agg.card_category_from_base(base).toPandas(), agg.card_category_features(tx).toPandas(), tol=1e-9)
-    assert_same_rows(agg.card_features_from_base(base).toPandas(), agg.card_features(tx).toPandas(), tol=1e-9)
-    base.unpersist()
