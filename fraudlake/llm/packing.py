@@ -145,12 +145,12 @@ def pack_shard(documents: list[np.ndarray], window: int) -> list[tuple[int, int,
     return pieces
 
 
-def _vectors(documents: list[np.ndarray]) -> np.ndarray:
-    """Damped counts of hashed token ids, a row for each document."""
-    out = np.empty((len(documents), FEATURES), dtype=np.float32)
-    for row, ids in zip(out, documents):
-        row[:] = np.bincount(ids.astype(np.int64) % FEATURES, minlength=FEATURES)
-    return np.log1p(out, out=out)
+def _damped(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Damped counts of hashed token ids as (document, feature, value) of all that aren't zero."""
+    counted = [np.unique(ids % FEATURES, return_counts=True) for ids in documents]
+    row = np.repeat(np.arange(len(documents), dtype=np.int32), [len(feature) for feature, _ in counted])
+    feature = np.concatenate([feature for feature, _ in counted]).astype(np.int32)
+    return row, feature, np.log1p(np.concatenate([count for _, count in counted]), dtype=np.float32)
 
 
 class TopicTree:
@@ -160,38 +160,48 @@ class TopicTree:
     varies most; the last level's direction orders the documents of a leaf."""
 
     def __init__(self, sample: list[np.ndarray]):
-        vectors = _vectors(sample)
-        self.idf = np.log((len(sample) + 1) / (np.count_nonzero(vectors, axis=0) + 1)).astype(np.float32)
-        vectors = self._scaled(vectors)
+        row, feature, value = _damped(sample)
+        self.idf = np.log((len(sample) + 1) / (np.bincount(feature, minlength=FEATURES) + 1)).astype(np.float32)
+        value = self._scaled(row, feature, value, len(sample))
         self.direction = np.zeros((2 ** (LEVELS + 1) - 1, FEATURES), dtype=np.float32)
         self.middle = np.zeros(len(self.direction), dtype=np.float32)
-        parts = {0: np.arange(len(sample))}
+        parts = {0: (row, feature, value, len(sample))}
         for node in range(len(self.direction)):
-            rows = parts.pop(node)
-            if len(rows) > 1:
-                part = vectors[rows]
-                part -= part.mean(axis=0)
-                along = part[np.argmax(np.einsum("ij,ij->i", part, part))]
-                for _ in range(12):
-                    along = part.T @ (part @ along)
-                    along /= max(float(np.linalg.norm(along)), 1e-12)
-                self.direction[node] = along
-                del part
-            at = vectors[rows] @ self.direction[node]
-            self.middle[node] = np.median(at) if len(rows) else 0
-            parts[2 * node + 1], parts[2 * node + 2] = rows[at <= self.middle[node]], rows[at > self.middle[node]]
-
-    def _scaled(self, vectors: np.ndarray) -> np.ndarray:
-        """The given vectors, weighted and of length 1; they are changed in place."""
-        vectors *= self.idf
-        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None], 1e-12)
-        return vectors
+            row, feature, value, rows = parts.pop(node)
+            if rows > 1:
+                self.direction[node] = self._widest(row, feature, value, rows)
+            at = np.bincount(row, value * self.direction[node][feature], rows)
+            self.middle[node] = np.median(at) if rows else 0
+            for child, side in enumerate((at <= self.middle[node], at > self.middle[node]), start=2 * node + 1):
+                inside, number = side[row], (np.cumsum(side) - 1).astype(np.int32)
+                parts[child] = number[row[inside]], feature[inside], value[inside], int(side.sum())
+
+    @staticmethod
+    def _widest(row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+        """The direction in which the vectors differ most from their mean, by power iteration."""
+        mean = np.bincount(feature, value, FEATURES) / rows
+        first = row == np.argmin(np.bincount(row, value * mean[feature], rows))  # the farthest from the mean
+        along = np.bincount(feature[first], value[first], FEATURES) - mean
+        for _ in range(12):
+            at = np.bincount(row, value * along[feature], rows) - mean @ along
+            along = np.bincount(feature, value * at[row], FEATURES) - mean * at.sum()
+            along /= max(float(np.linalg.norm(along)), 1e-12)
+        return along
+
+    def _scaled(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+        """The values weighted, and each document's vector brought to length 1."""
+        value = value * self.idf[feature]
+        return value / np.maximum(np.sqrt(np.bincount(row, value * value, rows)), 1e-12).astype(np.float32)[row]
 
     def places(self, documents: list[np.ndarray]) -> np.ndarray:
         """The leaf of each document, with its place there as the fraction."""
         out = []
         for first in range(0, len(documents), 256):
-            at = self._scaled(_vectors(documents[first:first + 256])) @ self.direction.T
+            part = documents[first:first + 256]
+            row, feature, value = _damped(part)
+            vectors = np.zeros((len(part), FEATURES), dtype=np.float32)
+            vectors[row, feature] = self._scaled(row, feature, value, len(part))
+            at = vectors @ self.direction.T
             row, node = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
             for _ in range(LEVELS):
                 node = 2 * node + 1 + (at[row, node] > self.middle[node])
