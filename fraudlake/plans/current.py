@@ -1,14 +1,17 @@
 """Current-state tables and the joins built on them.
 
-Merges keep a stored table current: each merge reads the latest stored
-version, folds the new rows in with the same latest-wins rule, and writes a
-new version folder.  Because the rule is a maximum, merging the same or older
-rows again yields the same table.
+Merges keep a stored table current.  A merge writes its own rows, folded to one
+per key, as a new version folder beside the earlier ones, and readers fold the
+versions together with the same latest-wins rule.  Once the rows added since the
+last whole version are a quarter of it, the next merge writes the whole table
+anew, so merging costs in proportion to what arrives.  Because the rule is a
+maximum, merging the same or older rows again yields the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,46 +21,51 @@ from fraudlake.operators.current import (MERCHANT_COLUMNS, TRANSACTION_COLUMNS,
                                          current_merchants, current_transactions, merchant_history)
 from fraudlake.session import run_dir
 from fraudlake.sources import sinks
-from fraudlake.sources.tables import read_table
+from fraudlake.sources.tables import read_if_written, read_table
 
 
-COMMIT_SCHEMA = "version string"
+COMMIT_SCHEMA = "version string, whole boolean"
+ADDED_PART = 0.25  # of a whole version's rows; with more added since, a merge writes the table anew
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest committed version of a versioned table, from its
-    append-only commit log (one small row per committed version)."""
-    log = f"{table}/_commits"
-    # Appending no rows creates the log when it is missing and changes nothing otherwise.
-    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(log)
-    row = spark.read.schema(COMMIT_SCHEMA).parquet(log).agg(F.max("version").alias("v")).first()
-    return None if row["v"] is None else f"{table}/v={row['v']}"
+def live_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders that make up a versioned table: its last whole version, then
+    those added since.  Its commit log has one small row per version."""
+    log = read_if_written(spark, f"{table}/_commits", COMMIT_SCHEMA)
+    last = log.where("whole").agg(F.max("version").alias("version")).first()["version"]
+    return [f"{table}/v={r['version']}" for r in log.where(F.col("version") >= last).orderBy("version").collect()] if last else []
 
 
-def merge_versioned(spark: SparkSession, table: str, new_rows: DataFrame, fold) -> DataFrame:
-    """Fold ``new_rows`` into the latest version of ``table`` and commit the
-    result as a new version folder; returns the committed rows.  A version
-    counts only once its row is in the commit log, so a crash mid-write
-    leaves the previous version current."""
-    latest = latest_version(spark, table)
-    combined = new_rows
-    if latest is not None:
-        combined = spark.read.parquet(latest).unionByName(new_rows, allowMissingColumns=True)
-    return commit_version(spark, table, fold(combined))
+def merge_versioned(spark: SparkSession, table: str, new_rows: DataFrame, fold: Callable[[DataFrame], DataFrame],
+                    whole: bool = False) -> DataFrame:
+    """Merge ``new_rows`` into ``table`` and return its rows.
 
+    ``fold`` keeps what counts of any rows, and folding folded rows again must
+    give the same as folding all at once.  With ``whole`` the table is written
+    anew, for readers that can open only one folder.  A version counts only once
+    it is in the commit log, so a crash mid-write leaves the table as it was."""
+    live = live_versions(spark, table)
+    if live and not whole:
+        base, *added = (spark.read.parquet(folder).count() for folder in live)
+        whole = sum(added) >= ADDED_PART * base
+    if live and whole:
+        new_rows = spark.read.parquet(*live).unionByName(new_rows, allowMissingColumns=True)
+    written = commit_version(spark, table, fold(new_rows), whole or not live)
+    return written if whole or not live else fold(spark.read.parquet(*live_versions(spark, table)))
 
-def commit_version(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+
+def commit_version(spark: SparkSession, table: str, rows: DataFrame, whole: bool = True) -> DataFrame:
     """Write ``rows`` as a new version folder of ``table``, then log it."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{table}/v={version}"
     sinks.write_parquet(rows, path)
-    spark.createDataFrame([(version,)], COMMIT_SCHEMA).write.mode("append").parquet(f"{table}/_commits")
+    spark.createDataFrame([(version, whole)], COMMIT_SCHEMA).write.mode("append").parquet(f"{table}/_commits")
     return spark.read.parquet(path)
 
 
-def merge_transactions(spark: SparkSession, table: str, deliveries: DataFrame) -> DataFrame:
+def merge_transactions(spark: SparkSession, table: str, deliveries: DataFrame, whole: bool = False) -> DataFrame:
     """Merge deliveries into the current-transactions table (latest delivery wins)."""
-    return merge_versioned(spark, table, deliveries.select(*TRANSACTION_COLUMNS), current_transactions)
+    return merge_versioned(spark, table, deliveries.select(*TRANSACTION_COLUMNS), current_transactions, whole)
 
 
 def merge_merchants(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from fraudlake.operators.history import point_in_time_table
 from fraudlake.operators.ranking import auc, roc_points
 from fraudlake.session import run_dir, state_dir
 from fraudlake.sources import sinks
-from fraudlake.sources.tables import read_table
+from fraudlake.sources.tables import read_if_written, read_table
 
 META_SCHEMA = ("model_version string, rounds int, train_rows bigint, validation_rows bigint, "
                "validation_auc double")
@@ -83,10 +83,7 @@ def artefact_dir(spark: SparkSession, root: str, name: str = "fraud_classifier")
 
 
 def _metadata(spark: SparkSession, path: str) -> dict | None:
-    meta = f"{path}/metadata"
-    # Appending no rows creates the folder when missing and changes nothing otherwise.
-    spark.createDataFrame([], META_SCHEMA).write.mode("append").parquet(meta)
-    row = spark.read.schema(META_SCHEMA).parquet(meta).orderBy(F.desc("model_version")).first()
+    row = read_if_written(spark, f"{path}/metadata", META_SCHEMA).orderBy(F.desc("model_version")).first()
     return row.asDict() if row else None
 
 

@@ -7,6 +7,7 @@ from fnmatch import fnmatch
 from urllib.parse import unquote
 
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a Parquet folder that a job adds to; none before it is first written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Parquet scan, with an imposed schema when one is given."""
     reader = spark.read

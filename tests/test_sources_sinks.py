@@ -92,6 +92,26 @@ def test_transaction_merge_is_idempotent(spark, small, scratch):
     assert second.exceptAll(first).count() == 0
 
 
+def test_merges_write_only_what_arrives_until_it_adds_up(spark, scratch):
+    """Made-up deliveries: a merge adds a small version, and one after many new rows writes the table anew."""
+    table = os.path.join(scratch, "merged")
+    assert cur_plans.live_versions(spark, table) == [] and not os.path.exists(table)
+
+    def merge(first: int, last: int, value: int) -> dict[int, int]:
+        rows = spark.range(first, last).select("id", F.lit(value).alias("value"))
+        merged = cur_plans.merge_versioned(spark, table, rows, lambda df: df.groupBy("id").agg(F.max("value").alias("value")))
+        return {r["id"]: r["value"] for r in merged.collect()}
+
+    merge(0, 40, 1)
+    assert merge(38, 42, 2) == {i: 2 if i >= 38 else 1 for i in range(42)}
+    added = cur_plans.live_versions(spark, table)
+    assert [spark.read.parquet(v).count() for v in added] == [40, 4]
+    assert merge(30, 42, 0) == {i: 2 if i >= 38 else 1 for i in range(42)}
+    assert merge(0, 1, 3)[0] == 3
+    whole, = cur_plans.live_versions(spark, table)
+    assert spark.read.parquet(whole).count() == 42
+
+
 def test_merchant_merge_is_idempotent(spark, small, scratch):
     table = os.path.join(scratch, "merchants")
     feed = tables.read_table(spark, small, "merchant_feed")
