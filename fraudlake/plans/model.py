@@ -173,7 +173,8 @@ def score_transactions_batch(spark: SparkSession, root: str, out: str | None = N
 
 def evaluate_model_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validation metrics of the saved model against the floors; writes a JSON
-    report and an alert event when any metric fails."""
+    report and, when any metric fails, one alert event for the model, however
+    often it is evaluated."""
     out = out or run_dir(spark, "evaluate_model_gate")
     model, meta = load_or_train(spark, root)
     val = m.score(model, training_split(spark, root).where(F.col("is_validation")))
@@ -187,7 +188,7 @@ def evaluate_model_gate(spark: SparkSession, root: str, out: str | None = None)
     alert = failed.agg(F.collect_list("metric").alias("failed_metrics")).where(F.size("failed_metrics") > 0)
     alert.select(F.lit("MODEL_QUALITY_FAILED").alias("event_type"),
                  F.struct(F.lit(meta["model_version"]).alias("model_version"), "failed_metrics").alias("details")) \
-        .write.mode("append").json(f"{out}/alerts")
+        .write.mode("overwrite").json(f"{out}/alerts/model={meta['model_version']}")
     return gate
 
 

@@ -25,6 +25,7 @@ def test_every_source_row_has_one_report_file_record(spark, data_dir, tmp_path,
 
 
 def test_model_gate_reports_all_metrics_and_alerts_on_failed_ones(spark, data_dir, tmp_path):
+    model.evaluate_model_gate(spark, f"{data_dir}/sf0.001", str(tmp_path))  # a second run repeats no alert
     gate = {r["metric"]: r for r in model.evaluate_model_gate(spark, f"{data_dir}/sf0.001", str(tmp_path)).collect()}
     assert all(r["passed"] == (r["value"] is not None and r["value"] >= r["floor"]) for r in gate.values())
     report = spark.read.option("recursiveFileLookup", "true").json(f"{tmp_path}/reports").collect()
