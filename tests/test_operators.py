@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions import numeric, parse, time as utc
 from fraudlake.operators import aggregates as agg
-from fraudlake.operators import alerts, cleaning, current, documents, joins, model, quality, ranking
+from fraudlake.operators import alerts, cleaning, current, documents, joins, model, quality, ranking, windows
 from fraudlake.operators.graph import card_device_components
 from fraudlake.operators.quantiles import exact_quantiles
 
@@ -226,3 +226,22 @@ def test_identity_file_checks(spark):
     assert quality.validate_identity(spark, missing, "TransactionID").first()["status"] == "error"
     unreadable = quality.validate_identity(spark, None, "TransactionID").first()
     assert unreadable["status"] == "error" and unreadable["total_rows"] is None
+
+
+def test_running_risk_shuffles_rows_once_per_entity_and_cuts_busy_keys(spark, capsys):
+    rng = random.Random(5)
+    rows = [(f"t{i:03}", None if i % 50 == 7 else t(1 + rng.randrange(3), rng.randrange(24), rng.randrange(3)), 1.0, rng.choice(["m1", "m1", "m2", None]), "x",
+             rng.choice(["c1", "c2", "c3", None]), "k", rng.choice([0, 1, None])) for i in range(300)]
+    df = tx_rows(spark, rows)
+
+    def rate(row, place):
+        earlier = [r for r in rows if r[place] == row[place] and r[1] and r[1] < row[1]]
+        return None if row[place] is None else (sum(r[7] == 1 for r in earlier) + 0.1) / (len(earlier) + 10)
+
+    want = {r[0]: (rate(r, 3), rate(r, 5)) for r in rows if r[1]}
+    for busy_rows in (20, 90, 1000):
+        got = windows.with_entity_risk(df, busy_rows=busy_rows).collect()
+        assert len(got) == len(want)
+        assert {r["transaction_id"]: (r["merchant_risk_score"], r["customer_risk_score"]) for r in got} == want
+    windows.entity_risk_scores(df).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
