@@ -245,3 +245,19 @@ def test_running_risk_shuffles_rows_once_per_entity_and_cuts_busy_keys(spark, ca
         assert {r["transaction_id"]: (r["merchant_risk_score"], r["customer_risk_score"]) for r in got} == want
     windows.entity_risk_scores(df).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_training_fits_the_trees_once(spark, monkeypatch):
+    rng, fits, fit = random.Random(3), [], model._gbt
+    rows = [(*(rng.random() for _ in range(5)), i % 5 == 0) for i in range(3000)]
+    rows = [(*r, float(r[0] * r[3] + 0.3 * rng.random() > 0.4)) for r in rows]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in model.FEATURES) + ", is_validation boolean, label double")
+    monkeypatch.setattr(model, "_gbt", lambda rounds, params: fits.append(rounds) or fit(rounds, params))
+    monkeypatch.setattr(model, "best_round", lambda aucs, patience: 2)
+    trained, rounds = model.train_classifier(table, {"patience": 2})
+    assert (len(fits), rounds, trained.stages[-1].getNumTrees) == (1, 2, 2)
+    monkeypatch.setattr(model, "first_rounds", lambda _, n: fit(n, model.GBT_PARAMS).fit(model.Pipeline(stages=trained.stages[:-1]).fit(table).transform(
+        model.with_weights(table.where("not is_validation")))))
+    short, _ = model.train_classifier(table, {"patience": 2})
+    a, b = ([r["fraud_probability"] for r in model.score(x, table).collect()] for x in (trained, short))
+    assert np.allclose(a, b)
