@@ -115,3 +115,16 @@ def test_batch_scores_are_stored_once_per_transaction(spark, tiny):
     stored = spark.read.parquet(f"{out}/fraud_analysis")
     assert stored.count() == stored.select("analysis_id").distinct().count() == scored
     assert {r[0] for r in stored.selectExpr("length(analysis_id)").distinct().collect()} == {50}
+
+
+def test_card_stats_join_the_scores_once(spark, monkeypatch):
+    out, at = run_dir(spark, "card_stats_joins"), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(3):
+        rows = [(f"t{i}", at + dt.timedelta(days=i), 10.0 * i, "card")]
+        spark.createDataFrame(rows, "transaction_id string, ts timestamp, amount double, card_id string").coalesce(1).write.mode("append").parquet(f"{out}/landing")
+    analyses = spark.createDataFrame([("a0", "t0", 0.2, "v", None, at), ("a1", "t1", 0.7, "v", None, at)], streams.ANALYSIS_SCHEMA)
+    joins, join = [], type(analyses).join
+    monkeypatch.setattr(type(analyses), "join", lambda *a, **k: joins.append(1) or join(*a, **k))
+    stream = streams.file_stream_of(spark, f"{out}/landing", streams.TRANSACTION_SCHEMA)
+    row = streams.stream_card_stats(stream, analyses, f"{out}/stats", f"{out}/checkpoint").first()
+    assert (row["total_transactions"], row["avg_amount"], row["risk_score"], len(joins)) == (3, 10.0, 0.7, 1)
