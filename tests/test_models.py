@@ -61,6 +61,17 @@ def test_training_saves_one_artefact_with_its_auc(spark, small, table):
     assert abs(auc(scored, [], "fraud_probability", "_y").first()["auc"] - meta["validation_auc"]) < 1e-6
 
 
+@pytest.mark.parametrize("job", [pm.score_transactions_batch])
+def test_training_and_scoring_share_one_table(spark, tiny, tmp_path, monkeypatch, job):
+    built, build = [], m.training_table
+    monkeypatch.setattr(pm, "artefact_dir", lambda *_: str(tmp_path / "model"))
+    monkeypatch.setattr(m, "training_table", lambda current: built.append(1) or build(current))
+    monkeypatch.setitem(m.GBT_PARAMS, "max_rounds", 1)
+    result = job(spark, tiny)
+    assert len(built) == 1
+    assert " Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_importance_sums_to_one(spark, small):
     imp = pm.feature_importance(spark, small).toPandas()
     assert abs(imp["importance"].sum() - 1.0) < 1e-9 and sorted(imp["rank"]) == [1, 2, 3, 4, 5]
