@@ -61,7 +61,7 @@ def test_training_saves_one_artefact_with_its_auc(spark, small, table):
     assert abs(auc(scored, [], "fraud_probability", "_y").first()["auc"] - meta["validation_auc"]) < 1e-6
 
 
-@pytest.mark.parametrize("job", [pm.score_transactions_batch, pm.evaluate_model_gate, pm.explain_fraud_scores])
+@pytest.mark.parametrize("job", [pm.score_transactions_batch, pm.ensemble_score, pm.evaluate_model_gate, pm.explain_fraud_scores])
 def test_training_and_scoring_share_one_table(spark, tiny, tmp_path, monkeypatch, job):
     built, build = [], m.training_table
     monkeypatch.setattr(pm, "artefact_dir", lambda *_: str(tmp_path / "model"))
