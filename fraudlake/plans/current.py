@@ -163,7 +163,9 @@ def star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or run_dir(spark, "star_schema")
     cur = current_transactions(read_table(spark, root, "card_txns"),
                                ["card_id", "customer_id", "merchant_id", "ts", "amount", "is_fraud"])
-    tables = joins.star_schema(cur, read_table(spark, root, "merchant_feed"))
+    # Facts and dimensions all read the current rows; find these once.
+    current = spark.read.parquet(sinks.write_parquet(cur, f"{out}/current_transactions"))
+    tables = joins.star_schema(current, read_table(spark, root, "merchant_feed"))
     for name, df in tables.items():
         sinks.write_parquet(df, f"{out}/{name}")
     return spark.read.parquet(f"{out}/fact_transactions")

@@ -6,7 +6,9 @@ import datetime as dt
 import glob
 import os
 
+from fraudlake.operators import joins
 from fraudlake.operators.joins import star_schema
+from fraudlake.plans import current as current_plans
 from fraudlake.plans import jobs, model
 from fraudlake.session import run_dir
 from fraudlake.sources import catalog, sinks
@@ -97,6 +99,14 @@ def test_every_fact_has_its_dimension_rows(spark):
         assert tables[name].groupBy(key).count().where("count > 1").count() == 0
 
 
+def test_star_schema_finds_the_current_rows_once(spark, tiny, monkeypatch):
+    plans, build = [], joins.star_schema
+    monkeypatch.setattr(joins, "star_schema", lambda rows, feed: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or build(rows, feed))
+    facts = current_plans.star_schema(spark, tiny)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+    assert facts.count() == facts.select("transaction_id").distinct().count() > 0
+
+
 def test_partitioned_writes_can_split_a_large_partition(spark):
     rows = spark.range(200_000).selectExpr("sha2(cast(id AS string), 256) AS text", "'one' AS part")
     folder = run_dir(spark, "split")
