@@ -138,3 +138,13 @@ def test_card_stats_join_the_scores_once(spark, monkeypatch):
     stream = streams.file_stream_of(spark, f"{out}/landing", streams.TRANSACTION_SCHEMA)
     row = streams.stream_card_stats(stream, analyses, f"{out}/stats", f"{out}/checkpoint").first()
     assert (row["total_transactions"], row["avg_amount"], row["risk_score"], len(joins)) == (3, 10.0, 0.7, 1)
+
+
+def test_a_batch_has_work_for_every_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for _ in range(2 * cores):
+        spark.createDataFrame([("l",)], "message string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    sizes = []
+    stream = streams.file_stream_of(spark, f"{tmp_path}/landing", "message string")
+    streams.run_batches(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert sizes == [cores, cores]
