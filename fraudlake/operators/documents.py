@@ -226,7 +226,8 @@ def mask_card_data(texts: DataFrame) -> DataFrame:
 def key_phrases(texts: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` word pairs of each text by tf * ln(N / df) over the corpus,
     ties by phrase.  Term and document frequencies are two aggregations
-    joined on the phrase; ranking is per text."""
+    joined on the phrase, without a broadcast, as phrases grow with the corpus;
+    ranking is per text."""
     toks = tokens(F.col("text"))
     with_pairs = texts.select("source", "source_id", toks.alias("t")).select(
         "source", "source_id",
@@ -237,7 +238,7 @@ def key_phrases(texts: DataFrame, k: int = 5) -> DataFrame:
     tf = (with_pairs.select("source", "source_id", F.explode("p").alias("phrase"))
           .groupBy("source", "source_id", "phrase").agg(F.count(F.lit(1)).alias("tf")))
     df = tf.groupBy("phrase").agg(F.count(F.lit(1)).alias("df"))
-    scored = tf.join(df, "phrase").withColumn("score", F.col("tf") * F.log(n_texts / F.col("df")))
+    scored = tf.join(df.hint("merge"), "phrase").withColumn("score", F.col("tf") * F.log(n_texts / F.col("df")))
     w = Window.partitionBy("source", "source_id").orderBy(F.desc("score"), F.asc("phrase"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("source", "source_id", F.col("rank").cast("int"), "phrase", "score"))

@@ -105,8 +105,9 @@ def document_report(spark: SparkSession, root: str, out: str | None = None) -> D
         F.coalesce(docs_ops.document_table_lists(F.col("blocks")),
                    F.array().cast("array<array<array<string>>>")).alias("tables"),
         "pages", "size_bytes", F.substring_index("doc_key", "/", -1).alias("report_name"))
-    report = (base.join(ents, base["doc_id"] == ents["source_id"], "left").drop("source_id")
-              .join(phrases, base["doc_id"] == phrases["source_id"], "left").drop("source_id")
+    # Sizes guessed from compressed files are far too small: without the hints, these lists would pass through the driver.
+    report = (base.join(ents.hint("merge"), base["doc_id"] == ents["source_id"], "left").drop("source_id")
+              .join(phrases.hint("merge"), base["doc_id"] == phrases["source_id"], "left").drop("source_id")
               .select("doc_id", "doc_key", "text", "forms", "tables",
                       F.coalesce("entities", F.array().cast(ENTITY_LIST_TYPE)).alias("entities"),
                       F.coalesce("key_phrases", F.array().cast("array<string>")).alias("key_phrases"),
@@ -133,10 +134,10 @@ def call_report(spark: SparkSession, root: str, out: str | None = None) -> DataF
         F.lit("call").alias("source"), F.col("call_id").alias("source_id"), F.col("transcript").alias("text"))
     ents = _entity_lists(docs_ops.text_entities(texts), "call")
     s = docs_ops.sentiment(F.col("transcript"))
-    base = (calls.join(tr, "call_id").select(
+    base = (calls.join(tr.hint("merge"), "call_id").select(
         "call_id", "call_key", "language_code", "duration_seconds", "transcript",
         F.when(F.col("transcript").isNotNull(), s).alias("s")))
-    report = (base.join(ents, base["call_id"] == ents["source_id"], "left").select(
+    report = (base.join(ents.hint("merge"), base["call_id"] == ents["source_id"], "left").select(
         "call_id", "call_key", "language_code", "duration_seconds", "transcript",
         F.col("s.sentiment").alias("sentiment"), F.col("s.positive_score").alias("positive_score"),
         F.col("s.negative_score").alias("negative_score"),

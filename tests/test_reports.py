@@ -24,6 +24,14 @@ def test_every_source_row_has_one_report_file_record(spark, data_dir, tmp_path,
     assert all(written[k][text] == rows[k][text] and len(written[k]["entities"]) == len(rows[k]["entities"]) for k in rows)
 
 
+@pytest.mark.parametrize("job", [documents.document_report, documents.call_report])
+def test_no_list_passes_through_the_driver(spark, tiny, tmp_path, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(documents, "_write_reports", lambda report, *_: plans.append(report._jdf.queryExecution().executedPlan().toString()) or report)
+    job(spark, tiny, str(tmp_path))
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_model_gate_reports_all_metrics_and_alerts_on_failed_ones(spark, data_dir, tmp_path):
     model.evaluate_model_gate(spark, f"{data_dir}/sf0.001", str(tmp_path))  # a second run repeats no alert
     gate = {r["metric"]: r for r in model.evaluate_model_gate(spark, f"{data_dir}/sf0.001", str(tmp_path)).collect()}
