@@ -72,6 +72,25 @@ def test_training_and_scoring_share_one_table(spark, tiny, tmp_path, monkeypatch
     assert " Join" not in result._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_longer_fit_evaluates_only_its_new_rounds(spark, monkeypatch):
+    # Made-up rows whose label follows the amount with some noise.
+    rows = spark.range(3000).select(
+        F.col("id").cast("string").alias("transaction_id"), *[F.rand(i).alias(c) for i, c in enumerate(m.FEATURES)], (F.col("id") % 5 == 0).alias("is_validation"))
+    table = rows.withColumn("label", (F.col("amount") + F.rand(9) > 1).cast("double")).localCheckpoint()
+    evaluated = []
+
+    def counted(df, *args):
+        evaluated.append(df.count())
+        return auc(df, *args)
+
+    monkeypatch.setattr(m, "auc", counted)
+    monkeypatch.setattr(m, "best_round", lambda aucs, patience: len(aucs))  # always improving
+    model, rounds = m.train_classifier(table, {"max_rounds": 6, "patience": 1, "max_depth": 2})
+    assert rounds == 6 and evaluated == [4 * 600, 2 * 600]
+    scored = m.score(model, table.where("is_validation")).withColumn("_y", F.col("label") == 1.0)
+    assert auc(scored, [], "fraud_probability", "_y").first()["auc"] > 0.8
+
+
 def test_importance_sums_to_one(spark, small):
     imp = pm.feature_importance(spark, small).toPandas()
     assert abs(imp["importance"].sum() - 1.0) < 1e-9 and sorted(imp["rank"]) == [1, 2, 3, 4, 5]
