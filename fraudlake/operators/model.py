@@ -40,19 +40,26 @@ GBT_PARAMS = {"max_rounds": 100, "step_size": 0.1, "max_depth": 7, "patience": 1
               "min_leaf_rows": 100, "max_bins": 256}
 
 
-def trainable(current: DataFrame) -> DataFrame:
-    """Current transactions with an id, time, merchant, customer and usable
-    amount, and their ``label`` (1.0 for fraud)."""
+def is_trainable() -> Column:
+    """True for transactions with an id, time, merchant, customer and usable amount."""
     needed = F.lit(True)
     for c in ("transaction_id", "ts", "merchant_id", "customer_id"):
         needed = needed & F.col(c).isNotNull()
-    return current.where(needed & usable(F.col("amount"))).withColumn("label", F.when(is_fraud_flag(), 1.0).otherwise(0.0))
+    return needed & usable(F.col("amount"))
+
+
+def trainable(current: DataFrame) -> DataFrame:
+    """The trainable current transactions and their ``label`` (1.0 for fraud)."""
+    return current.where(is_trainable()).withColumn("label", F.when(is_fraud_flag(), 1.0).otherwise(0.0))
 
 
-def training_table(current: DataFrame) -> DataFrame:
-    """One row per trainable transaction: the five features and the label."""
-    # Risk history counts every current transaction, also those not trained on.
-    return trainable(with_entity_risk(current)).select(
+def training_table(current: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """One row per trainable transaction: the five features and the label.
+    ``deliveries`` are those that ``current`` was selected from."""
+    # Risk history counts every current transaction, also those not trained on.  These are marked
+    # first, so that the ids of merchants and customers needn't be kept for the check.
+    marked = current.select("*", is_trainable().alias("_trainable"), F.when(is_fraud_flag(), 1.0).otherwise(0.0).alias("label"))
+    return with_entity_risk(marked, deliveries=deliveries).where("_trainable").select(
         "transaction_id", "ts", "merchant_id", "customer_id",
         F.col("amount").cast("double").alias("amount"),
         utc_hour("ts").cast("double").alias("hour"),

@@ -93,10 +93,19 @@ def apply_fraud_rules(current: DataFrame, cap: float = 10_000.0, min_gap_seconds
                           anomaly.alias("rule_anomaly"), (limit | velocity | anomaly).alias("flagged"))
 
 
-def _busy_hour_sums(events: DataFrame, key: str, values: list[str], busy_rows: int) -> DataFrame:
-    """For every hour (``_hour``) of the keys with more than ``busy_rows`` rows,
-    the sums (``_pre_...``) of ``values`` over the key's earlier hours."""
-    busy = events.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > busy_rows).select(key)
+def busy_keys(rows: DataFrame, key: str, busy_rows: int) -> DataFrame:
+    """The values of ``key`` that more than ``busy_rows`` rows have.
+
+    Each task keeps a frequent-items summary of fixed size, so no row and no list
+    of all keys is shuffled.  It can miss a key with less than a thousandth of all rows."""
+    frequent = rows.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, 4096, 4096)").alias("_top"))
+    return frequent.select(F.inline("_top")).where(F.col("count") > busy_rows).select(F.col("item").alias(key))
+
+
+def _busy_hour_sums(events: DataFrame, key: str, values: list[str], busy_rows: int, counted: DataFrame) -> DataFrame:
+    """For every hour (``_hour``) of the keys with more than ``busy_rows`` rows in
+    ``counted``, the sums (``_pre_...``) of ``values`` over the key's earlier hours."""
+    busy = busy_keys(counted, key, busy_rows)
     hours = (events.join(F.broadcast(busy), key).groupBy(key, F.floor(F.col("_t") / HOUR).alias("_hour"))
              .agg(*[F.sum(v).alias(v) for v in values]))
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +113,7 @@ def _busy_hour_sums(events: DataFrame, key: str, values: list[str], busy_rows: i
 
 
 def with_sums_before(rows: DataFrame, key: str, sums: dict[str, str], events: DataFrame | None = None,
-                     busy_rows: int = BUSY_ROWS) -> DataFrame:
+                     busy_rows: int = BUSY_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """``rows`` with running totals: for each item of ``sums``, a column of that
     name holds the sum of the given column over the rows of the same ``key`` with
     ``_t`` strictly before the row's own (null for a null key).
@@ -112,9 +121,11 @@ def with_sums_before(rows: DataFrame, key: str, sums: dict[str, str], events: Da
     A key is ordered in one task, a key with more than ``busy_rows`` rows in one
     task per hour; the totals of its earlier hours are few and are broadcast.  So
     each row is shuffled once.  ``events`` has the same keys, times and values as
-    ``rows`` and is cheaper to compute again (default: ``rows``)."""
+    ``rows`` and is cheaper to compute again (default: ``rows``).  ``counted`` has
+    each key at least as often and is cheaper still to count (default: ``events``)."""
     values = sorted(set(sums.values()))
-    before = _busy_hour_sums((rows if events is None else events).select(key, "_t", *values), key, values, busy_rows)
+    events = (rows if events is None else events).select(key, "_t", *values)
+    before = _busy_hour_sums(events, key, values, busy_rows, events if counted is None else counted)
     joined = rows.withColumn("_hour", F.floor(F.col("_t") / HOUR)).join(F.broadcast(before), [key, "_hour"], "left")
     # Rows without a key have no totals; their own times spread them.
     part = F.when(F.col(key).isNull(), F.col("_t")).when(F.col(f"_pre_{values[0]}").isNotNull(), F.col("_hour"))
@@ -140,22 +151,29 @@ def prefix_sums_before(events: DataFrame, queries: DataFrame, key: str, values:
     return summed.where(F.col("_q")).select(key, "_t", *others, *values)
 
 
-def with_entity_risk(rows: DataFrame, prior_fraud: float = 0.1, prior_count: float = 10.0, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def with_entity_risk(rows: DataFrame, prior_fraud: float = 0.1, prior_count: float = 10.0, busy_rows: int = BUSY_ROWS,
+                     deliveries: DataFrame | None = None) -> DataFrame:
     """The ``rows`` that have a time, with the smoothed fraud rates of strictly
-    earlier rows of the same merchant and customer: (f + 0.1) / (n + 10)."""
-    timed = rows.where(F.col("ts").isNotNull()).withColumns({"_t": _t(), "_one": F.lit(1).cast("long"), "_fraud": is_fraud_flag().cast("long")})
+    earlier rows of the same merchant and customer: (f + 0.1) / (n + 10).
+
+    ``deliveries``, from which ``rows`` were selected, tell which merchants and
+    customers are busy without selecting the rows once more for that."""
+    # The time goes through both shuffles once, as ``_t``.
+    timed = (rows.where(F.col("ts").isNotNull()).withColumns({"_t": _t(), "_one": F.lit(1).cast("long"), "_fraud": is_fraud_flag().cast("long")})
+             .drop("ts"))
     out = timed
     for key, name in (("merchant_id", "merchant_risk_score"), ("customer_id", "customer_risk_score")):
-        sums = with_sums_before(out, key, {"_n": "_one", "_f": "_fraud"}, timed, busy_rows)
+        sums = with_sums_before(out, key, {"_n": "_one", "_f": "_fraud"}, timed, busy_rows, deliveries)
         out = sums.withColumn(name, (F.col("_f") + prior_fraud) / (F.col("_n") + prior_count)).drop("_n", "_f")
-    return out.drop("_t", "_one", "_fraud")
+    scores = ("merchant_risk_score", "customer_risk_score")
+    return out.withColumn("ts", F.timestamp_micros("_t")).select(*rows.columns, *scores)
 
 
-def entity_risk_scores(current: DataFrame, prior_fraud: float = 0.1, prior_count: float = 10.0) -> DataFrame:
+def entity_risk_scores(current: DataFrame, prior_fraud: float = 0.1, prior_count: float = 10.0, deliveries: DataFrame | None = None) -> DataFrame:
     """Smoothed fraud rates of strictly earlier transactions of the same
     merchant and customer: (f + 0.1) / (n + 10), 0.01 with no history."""
     rows = current.select("transaction_id", "ts", "merchant_id", "customer_id", "is_fraud")
-    return with_entity_risk(rows, prior_fraud, prior_count).drop("is_fraud")
+    return with_entity_risk(rows, prior_fraud, prior_count, deliveries=deliveries).drop("is_fraud")
 
 
 def _distinct_in_trailing(pairs: DataFrame, entity: str, span_us: int) -> DataFrame:

@@ -23,7 +23,7 @@ def rolling_amount_features(spark: SparkSession, root: str) -> DataFrame:
 def entity_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed merchant and customer fraud rates from strictly earlier rows."""
     return windows.entity_risk_scores(
-        _current(spark, root, ["ts", "merchant_id", "customer_id", "is_fraud"]))
+        _current(spark, root, ["ts", "merchant_id", "customer_id", "is_fraud"]), deliveries=read_table(spark, root, "card_txns"))
 
 
 def apply_fraud_rules(spark: SparkSession, root: str) -> DataFrame:

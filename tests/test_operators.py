@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -247,6 +248,27 @@ def test_running_risk_shuffles_rows_once_per_entity_and_cuts_busy_keys(spark, ca
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def shuffled_by(df, key, capsys):
+    """The columns that each shuffle by ``key``, alone or with others, carries."""
+    df.explain(mode="formatted")
+    return re.findall(rf"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\({key}#", capsys.readouterr().out)
+
+
+def test_busy_merchants_are_found_without_a_shuffle_by_merchant(spark, capsys):
+    df = tx_rows(spark, [(f"t{i}", t(1), 1.0, "m1" if i % 3 else f"m{i}", "x", "c1", "k", 0) for i in range(90)])
+    # Only the hours of busy merchants, their order and the running totals are dealt out by merchant.
+    assert len(shuffled_by(windows.with_entity_risk(df).select("merchant_risk_score"), "merchant_id", capsys)) == 3
+    assert [r[0] for r in windows.busy_keys(df, "merchant_id", 50).collect()] == ["m1"]
+
+
+def test_training_table_leaves_merchants_behind_after_their_totals(spark, capsys):
+    df = tx_rows(spark, [("t1", t(1), 1.0, "m1", "x", "c1", "k", 1), ("t2", t(2), 1.0, None, "x", "c1", "k", 0), ("t3", t(3), 2.0, "m1", "x", "c1", "k", 0)])
+    table = model.training_table(df).select("transaction_id", *model.FEATURES, "label")
+    assert all("merchant_id" not in columns for columns in shuffled_by(table, "customer_id", capsys))
+    assert {r["transaction_id"]: (r["merchant_risk_score"], r["customer_risk_score"]) for r in table.collect()} == {
+        "t1": (0.01, 0.01), "t3": (1.1 / 11, 1.1 / 12)}
+
+
 def test_training_fits_the_trees_once(spark, monkeypatch):
     rng, fits, fit = random.Random(3), [], model._gbt
     rows = [(*(rng.random() for _ in range(5)), i % 5 == 0) for i in range(3000)]
