@@ -28,12 +28,19 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
                                 ["ts", "amount", "is_fraud", "merchant_id", "customer_id"])
 
 
-def training_split(spark: SparkSession, root: str) -> DataFrame:
+def stored_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current transactions as Parquet, for jobs that use them more than once."""
+    return spark.read.parquet(sinks.write_parquet(_current(spark, root), run_dir(spark, "current_transactions"), compression="zstd"))
+
+
+def training_split(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Id, features, label and validation flag of the training table, stored as
-    Parquet so the entity-risk windows are computed once for all uses."""
+    Parquet so the entity-risk windows are computed once for all uses.  ``current``
+    has the current transactions, if the caller has stored them already."""
     out = run_dir(spark, "training_split")
-    table = m.split_train_validation(m.training_table(_current(spark, root)))
-    sinks.write_parquet(table.select("transaction_id", *m.FEATURES, "label", "is_validation"), out)
+    current = _current(spark, root) if current is None else current
+    table = m.split_train_validation(m.training_table(current, read_table(spark, root, "card_txns")))
+    sinks.write_parquet(table.select("transaction_id", *m.FEATURES, "label", "is_validation"), out, compression="zstd")
     return spark.read.parquet(out)
 
 
@@ -105,13 +112,14 @@ def train_and_save(spark: SparkSession, table: DataFrame, path: str) -> dict:
     return meta
 
 
-def load_or_train(spark: SparkSession, root: str, table: DataFrame | None = None) -> tuple[PipelineModel, dict]:
+def load_or_train(spark: SparkSession, root: str, table: DataFrame | None = None, current: DataFrame | None = None) -> tuple[PipelineModel, dict]:
     """The saved artefact for these tables, trained first when there is none, on
-    ``table`` if the caller has the training split already."""
+    ``table`` if the caller has the training split already, else from the
+    ``current`` transactions if it has stored those."""
     path = artefact_dir(spark, root)
     meta = _metadata(spark, path)
     if not meta:
-        meta = train_and_save(spark, training_split(spark, root) if table is None else table, path)
+        meta = train_and_save(spark, training_split(spark, root, current) if table is None else table, path)
     return PipelineModel.load(f"{path}/pipeline/{meta['model_version']}"), meta
 
 
