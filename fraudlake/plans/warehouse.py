@@ -9,6 +9,8 @@ from fraudlake.sources.catalog import run_sql
 
 # Fraud by month, merchant category and risk level with all subtotals.  Rows are
 # first added up per card, so the subtotals expand these sums and not the rows.
+# ``gone`` has a bit for each column that a subtotal leaves out.  A card's sums are
+# together, so its first one in each group counts it and no task keeps a set of cards.
 FRAUD_REPORT = """
 WITH deliveries AS (
   SELECT max(struct(ingest_ts, ts, amount, is_fraud, merchant_id, merchant_category, customer_id, card_id)) AS t
@@ -21,13 +23,24 @@ by_card AS (
          t.merchant_category, risk_level, t.card_id, count(*) AS n, count_if(t.is_fraud = 1) AS frauds,
          sum(CASE WHEN t.is_fraud = 1 AND NOT isnan(t.amount) THEN t.amount END) AS amount
   FROM deliveries LEFT JOIN risk ON risk.merchant_id = t.merchant_id
-  GROUP BY ALL)
-SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
-                 CASE WHEN grouping(merchant_category) = 0 THEN 'merchant_category' END,
-                 CASE WHEN grouping(risk_level) = 0 THEN 'risk_level' END) AS grouped_by,
-       month, merchant_category, risk_level, sum(n) AS total_transactions, sum(frauds) AS fraud_count,
-       coalesce(sum(amount), 0) AS fraud_amount, count(DISTINCT card_id) AS card_count
-FROM by_card GROUP BY CUBE (month, merchant_category, risk_level)
+  GROUP BY ALL),
+cards AS (
+  SELECT card_id, collect_list(struct(month, merchant_category, risk_level, n, frauds, amount)) AS parts
+  FROM by_card GROUP BY card_id),
+subtotals AS (
+  SELECT card_id, parts, gone, transform(parts, p -> struct(
+           if(gone & 4 = 0, p.month, NULL) AS month, if(gone & 2 = 0, p.merchant_category, NULL) AS merchant_category,
+           if(gone & 1 = 0, p.risk_level, NULL) AS risk_level)) AS groups
+  FROM cards LATERAL VIEW explode(sequence(0, 7)) AS gone),
+expanded AS (
+  SELECT gone, groups[i] AS g, part.n, part.frauds, part.amount,
+         card_id IS NOT NULL AND array_position(groups, groups[i]) = i + 1 AS counts_card
+  FROM subtotals LATERAL VIEW posexplode(parts) AS i, part)
+SELECT concat_ws(',', if(gone & 4 = 0, 'month', NULL), if(gone & 2 = 0, 'merchant_category', NULL),
+                 if(gone & 1 = 0, 'risk_level', NULL)) AS grouped_by,
+       g.month, g.merchant_category, g.risk_level, sum(n) AS total_transactions, sum(frauds) AS fraud_count,
+       coalesce(sum(amount), 0) AS fraud_amount, count_if(counts_card) AS card_count
+FROM expanded GROUP BY gone, g.month, g.merchant_category, g.risk_level
 """
 
 

@@ -6,7 +6,7 @@ import glob
 
 import pytest
 
-from fraudlake.plans import documents, model
+from fraudlake.plans import documents, model, warehouse
 from fraudlake.sources.tables import read_table
 
 
@@ -41,3 +41,9 @@ def test_model_gate_reports_all_metrics_and_alerts_on_failed_ones(spark, data_di
     failed = {k for k, r in gate.items() if not r["passed"]}
     alerts = spark.read.schema("event_type string, details struct<failed_metrics: array<string>>").json(f"{tmp_path}/alerts").collect()
     assert [set(a["details"]["failed_metrics"]) for a in alerts] == ([failed] if failed else [])
+
+
+def test_warehouse_report_keeps_no_set_of_cards(spark, tiny):
+    report = warehouse.warehouse_fraud_report(spark, tiny)
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    assert report.where("grouped_by = ''").first()["card_count"] == read_table(spark, tiny, "card_txns").select("card_id").distinct().dropna().count()
